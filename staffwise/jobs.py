@@ -118,6 +118,14 @@ def average_tenure_months(spark: SparkSession, path: str) -> DataFrame:
 # Departments and pay.
 
 
+def department_matches(spark: SparkSession, path: str) -> DataFrame:
+    return pay.department_matches(_departments(spark, path))
+
+
+def title_matches(spark: SparkSession, path: str) -> DataFrame:
+    return pay.title_matches(_employees(spark, path), read_table(spark, path, "jobs"))
+
+
 def headcount_by_department(spark: SparkSession, path: str) -> DataFrame:
     return pay.headcount_by_department(_employees(spark, path), _departments(spark, path))
 

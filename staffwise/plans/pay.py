@@ -40,6 +40,30 @@ def _dept_totals(employees: DataFrame) -> DataFrame:
     )
 
 
+def department_matches(departments: DataFrame, text: str = "Human") -> DataFrame:
+    """Departments whose name contains ``text``, ignoring case."""
+    return departments.where(contains_text("department_name", text)).select(*columns("departments"))
+
+
+DEPARTMENT_MATCHES_SQL = "SELECT * FROM departments WHERE lower(department_name) LIKE '%human%'"
+
+
+def title_matches(employees: DataFrame, jobs: DataFrame, text: str = "Manager") -> DataFrame:
+    """Employees whose job title contains ``text`` (ignoring case), with the job's
+    title and pay band.  The jobs dimension is filtered before the join."""
+    wanted = jobs.where(contains_text("job_title", text)).select("job_id", "job_title", "min_salary", "max_salary")
+    return employees.join(wanted, "job_id").select(
+        *columns("employees"), "job_title", "min_salary", "max_salary"
+    )
+
+
+TITLE_MATCHES_SQL = """
+SELECT e.*, j.job_title, j.min_salary, j.max_salary
+FROM employees e JOIN jobs j ON e.job_id = j.job_id
+WHERE lower(j.job_title) LIKE '%manager%'
+"""
+
+
 def headcount_by_department(employees: DataFrame, departments: DataFrame) -> DataFrame:
     """Headcount of each staffed department, grouped by folded department name."""
     counts = _dept_totals(employees).select("department_id", "rows")
@@ -163,7 +187,8 @@ WITH t AS (
        OR (CAST(b.s * 100 AS HUGEINT) * a.n = CAST(a.s * 100 AS HUGEINT) * b.n AND b.department_id < a.department_id))
 )
 SELECT d.department_name,
-       CAST(round(CAST(best.s AS DECIMAL(38,10)) / best.n, 6) AS DECIMAL(12,6)) AS average_salary
+       CAST(((2 * CAST(best.s * 100 AS HUGEINT) * 10000 + best.n) // (2 * best.n)) / 1000000.0 AS DECIMAL(12,6))
+         AS average_salary
 FROM best JOIN departments d ON d.department_id = best.department_id
 """
 

@@ -22,6 +22,10 @@ def headcount_counts(stream: DataFrame) -> DataFrame:
     return stream.groupBy("department_id").agg(F.count(F.lit(1)).alias("employee_count"))
 
 
+# The final table equals this batch query over all input files.
+HEADCOUNT_STREAM_SQL = "SELECT department_id, count(*) AS employee_count FROM employees GROUP BY department_id"
+
+
 def start_headcount_stream(
     spark: SparkSession,
     source: str,
