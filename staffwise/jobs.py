@@ -387,7 +387,15 @@ def headcount_stream(spark: SparkSession, path: str) -> DataFrame:
     folder's counts.
     """
     tag = hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:10]
-    return run_headcount_stream(spark, path, table=f"department_headcount_{tag}", pattern="employees.parquet")
+    source = f"{path.rstrip('/')}/employees.parquet"
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(source)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hadoop_path).isDirectory():
+        folder, pattern = source, "*.parquet"
+    else:
+        folder, pattern = path, "employees.parquet"
+    return run_headcount_stream(spark, folder, table=f"department_headcount_{tag}", pattern=pattern)
 
 
 def main(argv: list[str]) -> int:

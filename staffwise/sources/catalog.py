@@ -26,6 +26,7 @@ def replace_table(df: DataFrame, name: str, database: str = DEFAULT_DATABASE) ->
     ensure_database(spark, database)
     target = qualified(name, database)
     df.write.mode("overwrite").format("parquet").saveAsTable(target)
+    spark.catalog.refreshTable(target)
     return spark.table(target)
 
 
@@ -35,6 +36,7 @@ def append_rows(df: DataFrame, name: str, database: str = DEFAULT_DATABASE) -> D
     ensure_database(spark, database)
     target = qualified(name, database)
     df.write.mode("append").format("parquet").saveAsTable(target)
+    spark.catalog.refreshTable(target)
     return spark.table(target)
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from staffwise.schema import raw_schema
 from staffwise.sources.catalog import DEFAULT_DATABASE, checkpoint_root, ensure_database, qualified
@@ -22,6 +23,10 @@ def headcount_counts(stream: DataFrame) -> DataFrame:
     return stream.groupBy("department_id").agg(F.count(F.lit(1)).alias("employee_count"))
 
 
+COUNTS_SCHEMA = T.StructType(
+    [T.StructField("department_id", T.LongType()), T.StructField("employee_count", T.LongType(), False)]
+)
+
 # The final table equals this batch query over all input files.
 HEADCOUNT_STREAM_SQL = "SELECT department_id, count(*) AS employee_count FROM employees GROUP BY department_id"
 
@@ -44,6 +49,8 @@ def start_headcount_stream(
     """
     ensure_database(spark, database)
     target = qualified(table, database)
+    # The table exists (empty) even before the first batch arrives.
+    spark.createDataFrame([], COUNTS_SCHEMA).write.mode("ignore").format("parquet").saveAsTable(target)
     location = checkpoint or f"{checkpoint_root(spark)}/streams/{database}.{table}"
     reader = spark.readStream.schema(raw_schema("employees")).option("pathGlobFilter", pattern)
     if max_files_per_trigger is not None:
@@ -76,4 +83,6 @@ def headcount_stream(
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return spark.table(qualified(table, database))
+    target = qualified(table, database)
+    spark.catalog.refreshTable(target)
+    return spark.table(target)

@@ -6,6 +6,8 @@ import datetime as dt
 import decimal
 import math
 
+import os
+
 import duckdb
 
 TABLES = (
@@ -17,7 +19,10 @@ def duck_rows(sql: str, base: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     try:
         for t in TABLES:
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
+            path = f"{base}/{t}.parquet"
+            if os.path.isdir(path):
+                path = f"{path}/*.parquet"
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
         cur = con.execute(sql)
         names = [d[0] for d in cur.description]
         return names, [tuple(r) for r in cur.fetchall()]
