@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from staffwise.operators.pairs import spread_join
+
 
 def days_in_runs(days: DataFrame, day_col: str, min_len: int) -> DataFrame:
     """The distinct days of ``days`` that lie in a run of at least ``min_len``
@@ -29,10 +31,10 @@ def days_in_runs(days: DataFrame, day_col: str, min_len: int) -> DataFrame:
 
 
 def offset_date_join(
-    left: DataFrame, right: DataFrame, left_day: str, right_day: str, days: int, how: str = "inner"
+    left: DataFrame, right: DataFrame, left_day: str, right_day: str, days: int
 ) -> DataFrame:
-    """Join rows whose ``right_day`` is exactly ``days`` calendar days after
-    ``left_day``, as an equi-join on the shifted date (no range join)."""
-    return left.join(
-        right, F.date_add(left[left_day], days) == right[right_day], how=how
-    )
+    """Pairs of rows whose ``right_day`` is exactly ``days`` calendar days after
+    ``left_day``: an equi-join on the shifted date (no range join), spread over
+    tasks by ``spread_join`` because a busy day pairs with every row of the next."""
+    shifted = left.withColumn("_shifted_day", F.date_add(F.col(left_day), days))
+    return spread_join(shifted, right, "_shifted_day", right_day).drop("_shifted_day")

@@ -76,16 +76,19 @@ def test_pairs_sharing_any_matches_brute_force(spark):
         last = rng.choice(["lee", "kim", "ng", "oh", None])
         people.append((rng.randint(1, 50), first, last, f"p{i}"))
     df = spark.createDataFrame(people, "id int, first string, last string, tag string")
-    got = sorted(
-        (r.tag_1, r.tag_2) for r in pairs_sharing_any(df, "id", ["first", "last"], ["tag"]).collect()
-    )
     want = sorted(
         (x[3], y[3])
         for x, y in itertools.product(people, people)
         if x[0] > y[0]
         and ((x[1] is not None and x[1] == y[1]) or (x[2] is not None and x[2] == y[2]))
     )
-    assert got == want
+    # A budget of a few pairs per task splits every common name into buckets.
+    for budget in (2_000_000, 3):
+        got = sorted(
+            (r.tag_1, r.tag_2)
+            for r in pairs_sharing_any(df, "id", ["first", "last"], ["tag"], pairs_per_task=budget).collect()
+        )
+        assert got == want, budget
 
 
 def _brute_chain(parents: dict[int, int | None]):
