@@ -149,3 +149,21 @@ def test_parse_strict_date(spark):
     got = [r.d for r in df.select(parse_strict_date(F.col("s")).alias("d")).collect()]
     first = dt.date(2003, 2, 1)
     assert got == [first, first, None, None, None, None, None, None, None]
+
+
+def test_conform_types_defaults_and_bad_values(spark):
+    from staffwise.operators.quality import conform
+
+    # Made-up raw rows as text: a bad number, a zero date, a missing column.
+    raw = spark.createDataFrame(
+        [("7", "Ann", "2020-02-29", "1234.5"), ("x", None, "0000-00-00", "99999999.99")],
+        "employee_id string, first_name string, hire_date string, salary string",
+    )
+    rows = conform(raw, "employees").collect()
+    assert [c for c in rows[0].asDict()] == [
+        "employee_id", "first_name", "last_name", "email", "phone_number", "hire_date",
+        "job_id", "salary", "commission_pct", "manager_id", "department_id",
+    ]
+    assert rows[0].employee_id == 7 and rows[0].hire_date == dt.date(2020, 2, 29)
+    assert rows[0].salary == Decimal("1234.50") and rows[0].last_name is None
+    assert rows[1].employee_id is None and rows[1].hire_date is None and rows[1].salary is None
