@@ -62,3 +62,11 @@ def has_other_member(id_col: str = "employee_id", min_id: str = "group_min_id",
     """
     own = F.col(id_col)
     return ~((F.col(min_id) == own) & (F.col(max_id) == own))
+
+
+def overall_sum_and_count(df: DataFrame, value: str = "salary") -> tuple[Column, Column]:
+    """The sum and the count of non-NULL ``value`` over all rows, as two columns
+    backed by one scalar subquery: Spark runs the aggregation once, before the
+    main query, and substitutes the values (no join, no second scan)."""
+    totals = df.agg(F.struct(F.sum(value).alias("total"), F.count(value).alias("n"))).scalar()
+    return totals.getField("total"), totals.getField("n")

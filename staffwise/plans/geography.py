@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffwise.functions import contains_text, fold, full_name, is_blank
-from staffwise.operators.grouping import group_stats
+from staffwise.operators.grouping import group_stats, overall_sum_and_count
 from staffwise.schema import columns
 
 
@@ -280,9 +280,7 @@ def above_average_cities(
 ) -> DataFrame:
     """Cities (with their country, names folded) whose staff's exact mean salary
     is strictly above the exact mean of all employees."""
-    company = employees.agg(F.sum("salary").alias("total"), F.count("salary").alias("n"))
-    company_total = company.select("total").scalar()
-    company_n = company.select("n").scalar()
+    company_total, company_n = overall_sum_and_count(employees)
     totals = _dept_totals(employees).select("department_id", "total", "n")
     grouped = (
         locations.select("location_id", "city", "country_id")

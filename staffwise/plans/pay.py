@@ -22,7 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffwise.functions import contains_text, decimal_lit, fold, full_name, rounded_ratio
-from staffwise.operators.grouping import above_group_mean, attach_group_stats, group_stats, has_other_member
+from staffwise.operators.grouping import (
+    above_group_mean,
+    attach_group_stats,
+    group_stats,
+    has_other_member,
+    overall_sum_and_count,
+)
 from staffwise.operators.ranking import nth_distinct_rows
 from staffwise.schema import columns
 
@@ -393,9 +399,7 @@ def high_paid_non_managers(
 ) -> DataFrame:
     """How many employees (joined to their job) lack ``text`` in the job title and
     earn strictly more than ``factor`` times the exact company mean."""
-    totals = employees.agg(F.sum("salary").alias("total"), F.count("salary").alias("n"))
-    total = totals.select("total").scalar()
-    n = totals.select("n").scalar()
+    total, n = overall_sum_and_count(employees)
     titled = employees.join(jobs.select("job_id", "job_title"), "job_id")
     return titled.agg(
         F.count_if(

@@ -29,6 +29,7 @@ from staffwise.functions import (
     starts_with_text,
     weekday_number,
 )
+from staffwise.operators.grouping import overall_sum_and_count
 from staffwise.schema import columns
 
 EMPLOYEE_COLUMNS = columns("employees")
@@ -248,9 +249,7 @@ def count_above_average(employees: DataFrame) -> DataFrame:
     ``salary > sum / n`` is tested as ``salary * n > sum``: exact, no rounding.
     Both totals come from one scalar subquery evaluated once.
     """
-    totals = employees.agg(F.sum("salary").alias("total"), F.count("salary").alias("n"))
-    total = totals.select("total").scalar()
-    n = totals.select("n").scalar()
+    total, n = overall_sum_and_count(employees)
     return employees.agg(F.count_if(F.col("salary") * n > total).alias("employee_count"))
 
 
