@@ -126,6 +126,10 @@ def title_matches(spark: SparkSession, path: str) -> DataFrame:
     return pay.title_matches(_employees(spark, path), read_table(spark, path, "jobs"))
 
 
+def salary_band_violations(spark: SparkSession, path: str) -> DataFrame:
+    return pay.salary_band_violations(_employees(spark, path), read_table(spark, path, "jobs"))
+
+
 def headcount_by_department(spark: SparkSession, path: str) -> DataFrame:
     return pay.headcount_by_department(_employees(spark, path), _departments(spark, path))
 
@@ -300,6 +304,10 @@ def recent_hires(spark: SparkSession, path: str) -> DataFrame:
     return hiring.recent_hires(_employees(spark, path))
 
 
+def hires_by_year_and_department(spark: SparkSession, path: str) -> DataFrame:
+    return hiring.hires_by_year_and_department(_employees(spark, path))
+
+
 def hiring_streaks(spark: SparkSession, path: str) -> DataFrame:
     return hiring.hiring_streaks(_employees(spark, path))
 

@@ -70,6 +70,46 @@ WHERE lower(j.job_title) LIKE '%manager%'
 """
 
 
+def salary_band_violations(employees: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Employees whose salary lies outside their job's pay band, with the band
+    and the signed distance outside it (negative below the band).
+
+    Rows join jobs on job_id (inner); a missing bound is not checked, and a
+    NULL salary is never a violation.  The jobs dimension has one row per job,
+    so this is a broadcast-sized join at any employee count.
+    """
+    band = jobs.select("job_id", "min_salary", "max_salary")
+    s = F.col("salary")
+    below = s < F.col("min_salary")
+    above = s > F.col("max_salary")
+    return (
+        employees.join(band, "job_id")
+        .where(below | above)
+        .select(
+            "employee_id",
+            full_name().alias("employee_name"),
+            "job_id",
+            "salary",
+            "min_salary",
+            "max_salary",
+            F.when(below, s - F.col("min_salary"))
+            .otherwise(s - F.col("max_salary"))
+            .cast("decimal(9,2)")
+            .alias("outside_by"),
+        )
+    )
+
+
+SALARY_BAND_VIOLATIONS_SQL = """
+SELECT e.employee_id, e.last_name || ', ' || e.first_name AS employee_name, e.job_id, e.salary,
+       j.min_salary, j.max_salary,
+       CAST(CASE WHEN e.salary < j.min_salary THEN e.salary - j.min_salary ELSE e.salary - j.max_salary END
+            AS DECIMAL(9,2)) AS outside_by
+FROM employees e JOIN jobs j ON e.job_id = j.job_id
+WHERE e.salary < j.min_salary OR e.salary > j.max_salary
+"""
+
+
 def headcount_by_department(employees: DataFrame, departments: DataFrame) -> DataFrame:
     """Headcount of each staffed department, grouped by folded department name."""
     counts = _dept_totals(employees).select("department_id", "rows")
