@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from staffwise.functions import contains_text, fold, full_name, is_blank
 from staffwise.operators.grouping import group_stats, overall_sum_and_count
+from staffwise.operators.ordering import by_name, sorted_by
 from staffwise.schema import columns
 
 
@@ -31,7 +32,12 @@ def _dept_totals(employees: DataFrame) -> DataFrame:
 
 
 def employees_in_cities(
-    employees: DataFrame, departments: DataFrame, locations: DataFrame, country: str = "US", text: str = "South"
+    employees: DataFrame,
+    departments: DataFrame,
+    locations: DataFrame,
+    country: str = "US",
+    text: str = "South",
+    ordered: bool = False,
 ) -> DataFrame:
     """Employees working in a city of ``country`` whose name contains ``text``."""
     places = (
@@ -40,7 +46,9 @@ def employees_in_cities(
         .join(departments.select("department_id", "location_id"), "location_id")
         .select("department_id", "city")
     )
-    return employees.join(places, "department_id").select(full_name().alias("employee_name"), "city")
+    return by_name(employees.join(places, "department_id"), ordered).select(
+        full_name().alias("employee_name"), "city"
+    )
 
 
 EMPLOYEES_IN_CITIES_SQL = """
@@ -60,7 +68,7 @@ def _any_blank(*cols: str):
 
 
 def employees_at_incomplete_locations(
-    employees: DataFrame, departments: DataFrame, locations: DataFrame
+    employees: DataFrame, departments: DataFrame, locations: DataFrame, ordered: bool = False
 ) -> DataFrame:
     """Employees whose workplace has a blank street, postal code, city or state."""
     places = (
@@ -69,7 +77,7 @@ def employees_at_incomplete_locations(
         .join(departments.select("department_id", "location_id"), "location_id")
         .select("department_id")
     )
-    return employees.join(places, "department_id").select(full_name().alias("employee_name"))
+    return by_name(employees.join(places, "department_id"), ordered).select(full_name().alias("employee_name"))
 
 
 EMPLOYEES_AT_INCOMPLETE_LOCATIONS_SQL = """
@@ -87,6 +95,7 @@ def weekend_hires(
     countries: DataFrame,
     regions: DataFrame,
     region: str = "Americas",
+    ordered: bool = False,
 ) -> DataFrame:
     """Employees of ``region`` (name folded) hired on a Saturday or Sunday."""
     places = (
@@ -97,11 +106,8 @@ def weekend_hires(
         .join(departments.select("department_id", "location_id"), "location_id")
         .select("department_id")
     )
-    return (
-        employees.where(F.dayofweek("hire_date").isin(1, 7))
-        .join(places, "department_id")
-        .select(full_name().alias("employee_name"), "hire_date")
-    )
+    kept = employees.where(F.dayofweek("hire_date").isin(1, 7)).join(places, "department_id")
+    return by_name(kept, ordered).select(full_name().alias("employee_name"), "hire_date")
 
 
 WEEKEND_HIRES_SQL = """
@@ -307,11 +313,11 @@ HAVING count(e.salary) > 0
 
 
 def headcount_by_country(
-    employees: DataFrame, departments: DataFrame, locations: DataFrame, countries: DataFrame
+    employees: DataFrame, departments: DataFrame, locations: DataFrame, countries: DataFrame, ordered: bool = False
 ) -> DataFrame:
     """Headcount per folded country name and folded department name."""
     counts = _dept_totals(employees).select("department_id", "rows")
-    return (
+    grouped = (
         countries.select("country_id", "country_name")
         .join(locations.select("location_id", "country_id"), "country_id")
         .join(departments.select("department_id", "department_name", "location_id"), "location_id")
@@ -319,6 +325,7 @@ def headcount_by_country(
         .groupBy(fold("department_name").alias("department_name"), fold("country_name").alias("country_name"))
         .agg(F.sum("rows").cast("bigint").alias("employee_count"))
     )
+    return sorted_by(grouped, ordered, F.col("employee_count").desc(), "department_name", "country_name")
 
 
 HEADCOUNT_BY_COUNTRY_SQL = """

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from staffwise.functions import full_name
 from staffwise.operators.hierarchy import chain_tops
+from staffwise.operators.ordering import by_name, sorted_by
 
 
 def _managers(employees: DataFrame, *extra: str) -> DataFrame:
@@ -47,19 +48,23 @@ FROM employees e JOIN employees m ON e.manager_id = m.employee_id
 """
 
 
-def hired_near_manager(employees: DataFrame, max_days: int = 2, min_days: int | None = None) -> DataFrame:
+def hired_near_manager(
+    employees: DataFrame, max_days: int = 2, min_days: int | None = None, ordered: bool = False
+) -> DataFrame:
     """Employees hired at most ``max_days`` after their manager (and, if given, at
-    least ``min_days``); hires before the manager qualify when no lower bound."""
-    e = employees.select(full_name().alias("employee_name"), "hire_date", "manager_id")
-    m = _managers(employees, "hire_date")
+    least ``min_days``); hires before the manager qualify when no lower bound.
+    Ordered: by manager, then by employee name."""
+    e = employees.select(
+        full_name().alias("employee_name"), "last_name", "first_name", "hire_date", "manager_id"
+    )
+    m = _managers(employees, "hire_date", "last_name", "first_name")
     gap = F.datediff(F.col("hire_date"), F.col("m_hire_date"))
     cond = gap <= max_days
     if min_days is not None:
         cond = cond & (gap >= min_days)
-    return (
-        e.join(m, F.col("manager_id") == F.col("m_id"))
-        .where(cond)
-        .select("employee_name", "hire_date", "manager_name", F.col("m_hire_date").alias("manager_hire_date"))
+    kept = e.join(m, F.col("manager_id") == F.col("m_id")).where(cond)
+    return sorted_by(kept, ordered, "m_last_name", "m_first_name", "last_name", "first_name").select(
+        "employee_name", "hire_date", "manager_name", F.col("m_hire_date").alias("manager_hire_date")
     )
 
 
@@ -71,13 +76,12 @@ WHERE date_diff('day', m.hire_date, e.hire_date) <= 2
 """
 
 
-def same_job_as_manager(employees: DataFrame) -> DataFrame:
+def same_job_as_manager(employees: DataFrame, ordered: bool = False) -> DataFrame:
     """Employees paired with a manager row holding exactly the same job code."""
-    e = employees.select(full_name().alias("employee_name"), "manager_id", "job_id")
+    e = employees.select(full_name().alias("employee_name"), "last_name", "first_name", "manager_id", "job_id")
     m = _managers(employees, "job_id")
-    return e.join(m, (F.col("manager_id") == F.col("m_id")) & (F.col("job_id") == F.col("m_job_id"))).select(
-        "employee_name", "manager_name"
-    )
+    pairs = e.join(m, (F.col("manager_id") == F.col("m_id")) & (F.col("job_id") == F.col("m_job_id")))
+    return by_name(pairs, ordered).select("employee_name", "manager_name")
 
 
 SAME_JOB_AS_MANAGER_SQL = """
@@ -91,12 +95,11 @@ def _manager_ids(employees: DataFrame) -> DataFrame:
     return employees.where(F.col("manager_id").isNotNull()).select(F.col("manager_id").alias("_mgr")).distinct()
 
 
-def employees_without_reports(employees: DataFrame) -> DataFrame:
+def employees_without_reports(employees: DataFrame, ordered: bool = False) -> DataFrame:
     """Employees whose id is nobody's manager_id."""
     managers = _manager_ids(employees)
-    return employees.join(managers, F.col("employee_id") == F.col("_mgr"), "left_anti").select(
-        full_name().alias("employee_name")
-    )
+    alone = employees.join(managers, F.col("employee_id") == F.col("_mgr"), "left_anti")
+    return by_name(alone, ordered).select(full_name().alias("employee_name"))
 
 
 EMPLOYEES_WITHOUT_REPORTS_SQL = """
@@ -119,7 +122,9 @@ WHERE NOT EXISTS (SELECT 1 FROM employees m WHERE m.employee_id = e.manager_id)
 """
 
 
-def managers_hired_after(employees: DataFrame, job: str = "AD_PRES", days: int = 30) -> DataFrame:
+def managers_hired_after(
+    employees: DataFrame, job: str = "AD_PRES", days: int = 30, ordered: bool = False
+) -> DataFrame:
     """Managers hired at least ``days`` after the sole holder of ``job``.
 
     The reference date is a scalar subquery: no holder gives NULL (an empty
@@ -128,11 +133,10 @@ def managers_hired_after(employees: DataFrame, job: str = "AD_PRES", days: int =
     """
     reference = employees.where(F.col("job_id") == job).select("hire_date").scalar()
     managers = _manager_ids(employees)
-    return (
-        employees.join(managers, F.col("employee_id") == F.col("_mgr"), "left_semi")
-        .where(F.datediff(F.col("hire_date"), reference) >= days)
-        .select(full_name().alias("manager_name"))
+    kept = employees.join(managers, F.col("employee_id") == F.col("_mgr"), "left_semi").where(
+        F.datediff(F.col("hire_date"), reference) >= days
     )
+    return by_name(kept, ordered).select(full_name().alias("manager_name"))
 
 
 MANAGERS_HIRED_AFTER_SQL = """
@@ -142,7 +146,7 @@ WHERE EXISTS (SELECT 1 FROM employees r WHERE r.manager_id = e.employee_id)
 """
 
 
-def managers_with_reports(employees: DataFrame, min_reports: int = 5) -> DataFrame:
+def managers_with_reports(employees: DataFrame, min_reports: int = 5, ordered: bool = False) -> DataFrame:
     """Managers with at least ``min_reports`` direct reports, and how many."""
     counts = (
         employees.where(F.col("manager_id").isNotNull())
@@ -150,9 +154,8 @@ def managers_with_reports(employees: DataFrame, min_reports: int = 5) -> DataFra
         .agg(F.count(F.lit(1)).alias("report_count"))
         .where(F.col("report_count") >= min_reports)
     )
-    return _managers(employees).join(counts, F.col("m_id") == F.col("manager_id")).select(
-        "manager_name", "report_count"
-    )
+    joined = _managers(employees).join(counts, F.col("m_id") == F.col("manager_id"))
+    return sorted_by(joined, ordered, F.col("report_count").desc(), "m_id").select("manager_name", "report_count")
 
 
 MANAGERS_WITH_REPORTS_SQL = """
@@ -168,6 +171,7 @@ def hires_per_department_manager(
     departments: DataFrame,
     start: str | dt.date = "2020-07-01",
     end: str | dt.date = "2020-08-30",
+    ordered: bool = False,
 ) -> DataFrame:
     """For each department head, how many people were hired between ``start`` and
     ``end`` (inclusive) into the departments they head; zeros included.
@@ -183,14 +187,16 @@ def hires_per_department_manager(
     heads = departments.select("department_id", "manager_id").join(
         _managers(employees), F.col("manager_id") == F.col("m_id")
     )
-    return (
+    counted = (
         heads.join(hires, "department_id", "left")
         .groupBy("m_id")
         .agg(
             F.min("manager_name").alias("manager_name"),
             F.coalesce(F.sum("hires"), F.lit(0)).cast("bigint").alias("employee_count"),
         )
-        .select("manager_name", "employee_count")
+    )
+    return sorted_by(counted, ordered, F.col("employee_count").desc(), "m_id").select(
+        "manager_name", "employee_count"
     )
 
 
@@ -204,7 +210,7 @@ GROUP BY m.employee_id
 """
 
 
-def name_lookup(employees: DataFrame) -> DataFrame:
+def name_lookup(employees: DataFrame, ordered: bool = False) -> DataFrame:
     """Each row's full name fetched by id; fails if one id carries more than one
     distinct full name (NULL counts as a name)."""
     names = employees.groupBy(F.col("employee_id").alias("_id")).agg(
@@ -215,9 +221,10 @@ def name_lookup(employees: DataFrame) -> DataFrame:
         F.col("_names") > 1,
         F.raise_error(F.concat(F.lit("more than one name for employee_id "), F.col("_id").cast("string"))),
     ).otherwise(F.col("_name"))
-    return employees.select("employee_id").join(names, F.col("employee_id") == F.col("_id")).select(
+    looked_up = employees.select("employee_id").join(names, F.col("employee_id") == F.col("_id")).select(
         checked.cast("string").alias("employee_name")
     )
+    return sorted_by(looked_up, ordered, "employee_name")
 
 
 NAME_LOOKUP_SQL = """

@@ -29,6 +29,7 @@ from staffwise.operators.grouping import (
     has_other_member,
     overall_sum_and_count,
 )
+from staffwise.operators.ordering import by_name, sorted_by
 from staffwise.operators.ranking import nth_distinct_rows
 from staffwise.schema import columns
 
@@ -110,14 +111,16 @@ WHERE e.salary < j.min_salary OR e.salary > j.max_salary
 """
 
 
-def headcount_by_department(employees: DataFrame, departments: DataFrame) -> DataFrame:
-    """Headcount of each staffed department, grouped by folded department name."""
+def headcount_by_department(employees: DataFrame, departments: DataFrame, ordered: bool = False) -> DataFrame:
+    """Headcount of each staffed department, grouped by folded department name
+    (ordered: largest first, then by name)."""
     counts = _dept_totals(employees).select("department_id", "rows")
-    return (
+    grouped = (
         counts.join(departments.select("department_id", "department_name"), "department_id")
         .groupBy(fold("department_name").alias("department_name"))
         .agg(F.sum("rows").cast("bigint").alias("employee_count"))
     )
+    return sorted_by(grouped, ordered, F.col("employee_count").desc(), "department_name")
 
 
 HEADCOUNT_BY_DEPARTMENT_SQL = """
@@ -147,12 +150,14 @@ FROM t
 """
 
 
-def employee_departments(employees: DataFrame, departments: DataFrame, keep_unassigned: bool = True) -> DataFrame:
+def employee_departments(
+    employees: DataFrame, departments: DataFrame, keep_unassigned: bool = True, ordered: bool = False
+) -> DataFrame:
     """Every employee with their department's name (NULL when unmatched);
     with ``keep_unassigned=False`` unmatched employees are left out."""
     how = "left" if keep_unassigned else "inner"
     d = departments.select("department_id", "department_name")
-    return employees.join(d, "department_id", how).select(
+    return by_name(employees.join(d, "department_id", how), ordered).select(
         full_name().alias("employee_name"), "department_name"
     )
 
@@ -163,7 +168,9 @@ FROM employees e LEFT JOIN departments d ON e.department_id = d.department_id
 """
 
 
-def payroll_by_department(employees: DataFrame, departments: DataFrame, zero_fill: bool = True) -> DataFrame:
+def payroll_by_department(
+    employees: DataFrame, departments: DataFrame, zero_fill: bool = True, ordered: bool = False
+) -> DataFrame:
     """Total salary per folded department name over every department, staffed or
     not; empty groups show 0 (NULL with ``zero_fill=False``)."""
     totals = _dept_totals(employees).select("department_id", "total")
@@ -177,7 +184,7 @@ def payroll_by_department(employees: DataFrame, departments: DataFrame, zero_fil
         grouped = grouped.withColumn(
             "total_salary", F.coalesce("total_salary", F.lit(0).cast("decimal(18,2)"))
         )
-    return grouped
+    return sorted_by(grouped, ordered, F.col("total_salary").desc(), "department_name")
 
 
 PAYROLL_BY_DEPARTMENT_SQL = """
@@ -188,11 +195,14 @@ GROUP BY lower(rtrim(d.department_name))
 """
 
 
-def headcount_all_departments(employees: DataFrame, departments: DataFrame) -> DataFrame:
+def headcount_all_departments(employees: DataFrame, departments: DataFrame, ordered: bool = False) -> DataFrame:
     """Headcount of every department by id, zeros included."""
     counts = _dept_totals(employees).select("department_id", "rows")
-    return departments.join(counts, "department_id", "left").select(
-        "department_name", F.coalesce("rows", F.lit(0)).cast("bigint").alias("employee_count")
+    joined = departments.join(counts, "department_id", "left").select(
+        "department_id", "department_name", F.coalesce("rows", F.lit(0)).cast("bigint").alias("employee_count")
+    )
+    return sorted_by(joined, ordered, F.col("employee_count").desc(), "department_id").select(
+        "department_name", "employee_count"
     )
 
 
@@ -239,10 +249,13 @@ FROM best JOIN departments d ON d.department_id = best.department_id
 """
 
 
-def large_payrolls(employees: DataFrame, departments: DataFrame, threshold: int = 1000000) -> DataFrame:
+def large_payrolls(
+    employees: DataFrame, departments: DataFrame, threshold: int = 1000000, ordered: bool = False
+) -> DataFrame:
     """Departments (by id) whose total salary is strictly above ``threshold``."""
     totals = _dept_totals(employees).where(F.col("total") > decimal_lit(threshold))
-    return totals.join(departments.select("department_id", "department_name"), "department_id").select(
+    joined = totals.join(departments.select("department_id", "department_name"), "department_id")
+    return sorted_by(joined, ordered, F.col("total").desc(), "department_id").select(
         "department_name", F.col("total").alias("total_salary")
     )
 
@@ -285,7 +298,7 @@ def _with_department_mean(employees: DataFrame) -> DataFrame:
 
 
 def count_above_department_average(
-    employees: DataFrame, departments: DataFrame, keep_empty: bool = False
+    employees: DataFrame, departments: DataFrame, keep_empty: bool = False, ordered: bool = False
 ) -> DataFrame:
     """Per folded department name, how many employees earn strictly more than
     their own department's exact mean (departments by id)."""
@@ -301,15 +314,15 @@ def count_above_department_average(
         .groupBy("department_name")
         .agg(F.sum("above").cast("bigint").alias("employee_count"))
     )
-    if not keep_empty:
-        return counted
-    empty = (
-        names.select("department_name")
-        .distinct()
-        .join(counted, "department_name", "left_anti")
-        .select("department_name", F.lit(0).cast("bigint").alias("employee_count"))
-    )
-    return counted.unionByName(empty)
+    if keep_empty:
+        empty = (
+            names.select("department_name")
+            .distinct()
+            .join(counted, "department_name", "left_anti")
+            .select("department_name", F.lit(0).cast("bigint").alias("employee_count"))
+        )
+        counted = counted.unionByName(empty)
+    return sorted_by(counted, ordered, F.col("employee_count").desc(), "department_name")
 
 
 COUNT_ABOVE_DEPARTMENT_AVERAGE_SQL = """
@@ -321,11 +334,13 @@ GROUP BY lower(rtrim(d.department_name))
 """
 
 
-def department_pay_extremes(employees: DataFrame, departments: DataFrame) -> DataFrame:
-    """Everyone on their department's highest or lowest salary, once each."""
+def department_pay_extremes(employees: DataFrame, departments: DataFrame, ordered: bool = False) -> DataFrame:
+    """Everyone on their department's highest or lowest salary, once each
+    (ordered: by department name, then employee name)."""
     rows = attach_group_stats(employees, "department_id", low=F.min("salary"), high=F.max("salary"))
     kept = rows.where((F.col("salary") == F.col("low")) | (F.col("salary") == F.col("high")))
-    return kept.join(departments.select("department_id", "department_name"), "department_id").select(
+    joined = kept.join(departments.select("department_id", "department_name"), "department_id")
+    return sorted_by(joined, ordered, "department_name", "last_name", "first_name").select(
         "department_name", full_name().alias("employee_name"), "salary"
     )
 
@@ -338,7 +353,9 @@ WHERE e.salary = (SELECT max(x.salary) FROM employees x WHERE x.department_id =
 """
 
 
-def near_department_top(employees: DataFrame, ratio: str = "0.9", require_peer: bool = True) -> DataFrame:
+def near_department_top(
+    employees: DataFrame, ratio: str = "0.9", require_peer: bool = True, ordered: bool = False
+) -> DataFrame:
     """Employees paid at least ``ratio`` times their department's top salary,
     optionally only where someone else (another id) shares the department."""
     rows = attach_group_stats(
@@ -351,7 +368,9 @@ def near_department_top(employees: DataFrame, ratio: str = "0.9", require_peer:
     cond = F.col("salary") >= decimal_lit(ratio) * F.col("high")
     if require_peer:
         cond = cond & has_other_member()
-    return rows.where(cond).select(full_name().alias("employee_name"), "salary", "department_id")
+    return sorted_by(rows.where(cond), ordered, F.col("salary").desc()).select(
+        full_name().alias("employee_name"), "salary", "department_id"
+    )
 
 
 NEAR_DEPARTMENT_TOP_SQL = """
@@ -377,11 +396,12 @@ WHERE EXISTS (SELECT 1 FROM employees y WHERE y.department_id = e.department_id
 """
 
 
-def nth_highest_paid(employees: DataFrame, departments: DataFrame, n: int = 2) -> DataFrame:
+def nth_highest_paid(employees: DataFrame, departments: DataFrame, n: int = 2, ordered: bool = False) -> DataFrame:
     """Everyone paid their department's n-th highest distinct salary, counting
     only other ids' salaries as higher."""
     rows = nth_distinct_rows(employees, "department_id", "salary", "employee_id", n)
-    return rows.join(departments.select("department_id", "department_name"), "department_id").select(
+    joined = rows.join(departments.select("department_id", "department_name"), "department_id")
+    return by_name(joined, ordered).select(
         full_name().alias("employee_name"), "department_name"
     )
 

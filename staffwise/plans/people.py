@@ -30,6 +30,7 @@ from staffwise.functions import (
     weekday_number,
 )
 from staffwise.operators.grouping import overall_sum_and_count
+from staffwise.operators.ordering import by_name
 from staffwise.schema import columns
 
 EMPLOYEE_COLUMNS = columns("employees")
@@ -47,9 +48,9 @@ def all_employees(employees: DataFrame) -> DataFrame:
 ALL_EMPLOYEES_SQL = "SELECT * FROM employees"
 
 
-def employee_jobs(employees: DataFrame) -> DataFrame:
+def employee_jobs(employees: DataFrame, ordered: bool = False) -> DataFrame:
     """Each employee's full name (``last, first`` as stored) with their job code."""
-    return employees.select(full_name().alias("employee_name"), "job_id")
+    return by_name(employees, ordered).select(full_name().alias("employee_name"), "job_id")
 
 
 EMPLOYEE_JOBS_SQL = "SELECT last_name || ', ' || first_name AS employee_name, job_id FROM employees"
@@ -71,11 +72,10 @@ def commission_earners(employees: DataFrame) -> DataFrame:
 COMMISSION_EARNERS_SQL = "SELECT * FROM employees WHERE commission_pct > 0"
 
 
-def hired_on_weekday(employees: DataFrame, day: str = "Monday") -> DataFrame:
+def hired_on_weekday(employees: DataFrame, day: str = "Monday", ordered: bool = False) -> DataFrame:
     """Names of employees hired on the given English weekday."""
-    return employees.where(F.dayofweek("hire_date") == weekday_number(day)).select(
-        full_name().alias("employee_name")
-    )
+    hired = employees.where(F.dayofweek("hire_date") == weekday_number(day))
+    return by_name(hired, ordered).select(full_name().alias("employee_name"))
 
 
 HIRED_ON_WEEKDAY_SQL = """
@@ -131,11 +131,10 @@ ORDER BY salary DESC LIMIT 3 OFFSET 2
 """
 
 
-def first_name_prefix(employees: DataFrame, prefix: str = "J") -> DataFrame:
+def first_name_prefix(employees: DataFrame, prefix: str = "J", ordered: bool = False) -> DataFrame:
     """Names of employees whose first name starts with ``prefix``, ignoring case."""
-    return employees.where(starts_with_text("first_name", prefix)).select(
-        full_name().alias("employee_name")
-    )
+    matched = employees.where(starts_with_text("first_name", prefix))
+    return by_name(matched, ordered).select(full_name().alias("employee_name"))
 
 
 FIRST_NAME_PREFIX_SQL = """
@@ -144,11 +143,10 @@ WHERE starts_with(lower(first_name), 'j')
 """
 
 
-def last_name_suffix(employees: DataFrame, suffix: str = "son") -> DataFrame:
+def last_name_suffix(employees: DataFrame, suffix: str = "son", ordered: bool = False) -> DataFrame:
     """Names of employees whose last name ends with ``suffix``, ignoring case."""
-    return employees.where(ends_with_text("last_name", suffix)).select(
-        full_name().alias("employee_name")
-    )
+    matched = employees.where(ends_with_text("last_name", suffix))
+    return by_name(matched, ordered).select(full_name().alias("employee_name"))
 
 
 LAST_NAME_SUFFIX_SQL = """
@@ -181,9 +179,9 @@ FROM employees
 """
 
 
-def bonuses(employees: DataFrame, rate: str = "0.1") -> DataFrame:
+def bonuses(employees: DataFrame, rate: str = "0.1", ordered: bool = False) -> DataFrame:
     """Each employee's bonus: salary times ``rate``, exact and unrounded."""
-    return employees.select(
+    return by_name(employees, ordered).select(
         full_name().alias("employee_name"),
         (F.col("salary") * decimal_lit(rate)).alias("performance_bonus"),
     )
