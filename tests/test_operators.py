@@ -167,3 +167,18 @@ def test_conform_types_defaults_and_bad_values(spark):
     assert rows[0].employee_id == 7 and rows[0].hire_date == dt.date(2020, 2, 29)
     assert rows[0].salary == Decimal("1234.50") and rows[0].last_name is None
     assert rows[1].employee_id is None and rows[1].hire_date is None and rows[1].salary is None
+
+
+def test_days_in_runs_random_against_brute_force(spark):
+    rng = random.Random(11)
+    base = dt.date(2019, 12, 20)
+    present = sorted({base + dt.timedelta(days=rng.randint(0, 60)) for _ in range(45)})
+    df = spark.createDataFrame([(d,) for d in present], "day date")
+    have = set(present)
+    for k in (1, 2, 3, 4, 5, 7, 8):
+        want = sorted(
+            d for d in have
+            if any(all(d + dt.timedelta(days=j - off) in have for j in range(k)) for off in range(k))
+        )
+        got = sorted(r.day for r in days_in_runs(df, "day", k).collect())
+        assert got == want, k
