@@ -182,3 +182,18 @@ def test_days_in_runs_random_against_brute_force(spark):
         )
         got = sorted(r.day for r in days_in_runs(df, "day", k).collect())
         assert got == want, k
+
+
+def test_spread_join_splits_a_hot_key_across_tasks(spark):
+    from staffwise.operators.pairs import spread_join
+
+    # One key holds most rows on both sides; its pairs must not land in one task.
+    rows = [(i, "hot" if i % 3 else f"k{i}") for i in range(900)]
+    left = spark.createDataFrame(rows, "lid int, lkey string")
+    right = spark.createDataFrame(rows, "rid int, rkey string")
+    joined = spread_join(left, right, "lkey", "rkey", F.col("lid") > F.col("rid"), pairs_per_task=5000, partitions=8)
+    per_task = [r["count"] for r in joined.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+    hot = 600
+    assert sum(per_task) == hot * (hot - 1) // 2
+    assert len(per_task) == 8
+    assert min(per_task) > 0 and max(per_task) < 0.35 * sum(per_task)
