@@ -38,11 +38,66 @@ def group_stats(df: DataFrame, keys: str | Sequence[str], **aggs: Column) -> Dat
     return non_null_keys(df, ks).groupBy(*ks).agg(*[a.alias(n) for n, a in aggs.items()])
 
 
-def attach_group_stats(df: DataFrame, keys: str | Sequence[str], **aggs: Column) -> DataFrame:
-    """Every row with a non-NULL key, plus its group's aggregates as columns."""
+DEFAULT_ROWS_PER_TASK = 2_000_000
+
+
+def attach_group_stats(
+    df: DataFrame, keys: str | Sequence[str], rows_per_task: int = DEFAULT_ROWS_PER_TASK, **aggs: Column
+) -> DataFrame:
+    """Every row with a non-NULL key, plus its group's aggregates as columns.
+
+    Adaptive execution cannot split a skewed partition of a sort-merge join
+    whose other side is read straight from an aggregation, which is exactly
+    this join.  So hot groups are split explicitly: a group with more than
+    ``rows_per_task`` rows gets that many buckets (the aggregate counts its
+    rows, no extra pass), each of its rows goes to the bucket chosen by a hash
+    of the row, and its one aggregate row is copied to every bucket.  Both
+    sides are shuffled on (key, bucket) into ``spark.sql.shuffle.partitions``
+    partitions; when the aggregate is small Spark broadcasts it instead.
+    """
+    ks = _keys(keys)
+    base = non_null_keys(df, ks)
+    stats = base.groupBy(*ks).agg(
+        *[a.alias(name) for name, a in aggs.items()], F.count(F.lit(1)).alias("_group_rows")
+    )
+    return join_to_keyed(base, stats, ks, "_group_rows", rows_per_task).drop("_group_rows")
+
+
+def join_to_keyed(
+    rows: DataFrame,
+    keyed: DataFrame,
+    keys: str | Sequence[str],
+    rows_col: str,
+    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+) -> DataFrame:
+    """Inner join of ``rows`` to ``keyed``, a table with one row per key whose
+    ``rows_col`` says how many of ``rows`` carry that key.
+
+    Keys with more than ``rows_per_task`` rows are split into buckets: a row
+    goes to the bucket chosen by a hash of the row, and the key's one row in
+    ``keyed`` is copied to every bucket.  Both sides are shuffled on (key,
+    bucket) into ``spark.sql.shuffle.partitions`` partitions, so no task gets
+    much more than ``rows_per_task`` rows of one key.
+    """
     ks = _keys(keys)
-    stats = group_stats(df, ks, **aggs)
-    return non_null_keys(df, ks).join(stats, on=ks, how="inner")
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = keyed.where(F.col(rows_col) > rows_per_task).select(
+        *ks, F.least(F.lit(4 * n), F.ceil(F.col(rows_col) / F.lit(rows_per_task))).cast("int").alias("_buckets")
+    )
+    buckets = F.coalesce(F.col("_buckets"), F.lit(1))
+    left = (
+        rows.join(hot, on=ks, how="left")
+        .withColumn("_bucket", F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), buckets).cast("int"))
+        .drop("_buckets")
+        .repartition(n, *ks, "_bucket")
+    )
+    right = (
+        keyed.join(hot, on=ks, how="left")
+        .withColumn("_bucket", F.explode(F.sequence(F.lit(0), buckets - 1)))
+        .drop("_buckets")
+        .repartition(n, *ks, "_bucket")
+    )
+    return left.join(right, on=[*ks, "_bucket"], how="inner").drop("_bucket")
 
 
 def above_group_mean(value: str = "salary", total: str = "group_sum", count: str = "group_n") -> Column:

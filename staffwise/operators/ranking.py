@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from staffwise.operators.grouping import join_to_keyed
+
 
 def nth_distinct_rows(
     rows: DataFrame, group: str, value: str, id_col: str, n: int
@@ -28,7 +30,7 @@ def nth_distinct_rows(
         raise ValueError("n must be at least 1")
     base = rows.where(F.col(group).isNotNull() & F.col(value).isNotNull())
     values = base.groupBy(group, value).agg(
-        F.min(id_col).alias("_min_id"), F.max(id_col).alias("_max_id")
+        F.min(id_col).alias("_min_id"), F.max(id_col).alias("_max_id"), F.count(F.lit(1)).alias("_rows")
     )
     sole = values.where(F.col("_min_id") == F.col("_max_id"))
     most_alone = sole.groupBy(group, "_min_id").count().agg(F.max("count")).first()[0]
@@ -39,7 +41,10 @@ def nth_distinct_rows(
         values.withColumn("_rank", F.row_number().over(order))
         .where(F.col("_rank") <= limit)
     )
-    candidates = base.join(top.select(group, value, "_rank"), on=[group, value], how="inner")
+    # A (group, value) pair held by very many rows is split across tasks.
+    candidates = join_to_keyed(base, top.select(group, value, "_rank", "_rows"), [group, value], "_rows").drop(
+        "_rows"
+    )
 
     # Values above a candidate's own that only the candidate's id holds.
     hidden = (

@@ -197,3 +197,23 @@ def test_spread_join_splits_a_hot_key_across_tasks(spark):
     assert sum(per_task) == hot * (hot - 1) // 2
     assert len(per_task) == 8
     assert min(per_task) > 0 and max(per_task) < 0.35 * sum(per_task)
+
+
+def test_attach_group_stats_splits_a_hot_group(spark):
+    from staffwise.operators.grouping import attach_group_stats
+
+    # One group holds two thirds of the rows; with a small budget it is split.
+    rows = [(i, 7 if i % 3 else i % 50, i % 97) for i in range(3000)]
+    df = spark.createDataFrame(rows, "row_id int, g int, v int")
+    out = attach_group_stats(df, "g", rows_per_task=100, top=F.max("v"), cnt=F.count("v"))
+    got = sorted((r.row_id, r.top, r.cnt) for r in out.collect())
+    want = []
+    for rid, g, v in rows:
+        members = [x[2] for x in rows if x[1] == g]
+        want.append((rid, max(members), len(members)))
+    assert got == sorted(want)
+    hot_tasks = (
+        out.where(F.col("g") == 7).groupBy(F.spark_partition_id().alias("p")).count().collect()
+    )
+    assert len(hot_tasks) > 1
+    assert max(r["count"] for r in hot_tasks) < 0.5 * 2000
