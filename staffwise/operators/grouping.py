@@ -69,22 +69,33 @@ def join_to_keyed(
     keys: str | Sequence[str],
     rows_col: str,
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner join of ``rows`` to ``keyed``, a table with one row per key whose
-    ``rows_col`` says how many of ``rows`` carry that key.
+    """Inner or left join of ``rows`` to ``keyed``, a table with one row per
+    key whose ``rows_col`` says how many of ``rows`` carry that key.
 
     Keys with more than ``rows_per_task`` rows are split into buckets: a row
     goes to the bucket chosen by a hash of the row, and the key's one row in
-    ``keyed`` is copied to every bucket.  Both sides are shuffled on (key,
-    bucket) into ``spark.sql.shuffle.partitions`` partitions, so no task gets
-    much more than ``rows_per_task`` rows of one key.
+    ``keyed`` is copied to every bucket.  Rows with a NULL key match nothing,
+    so (in a left join) they are spread over all partitions.  Both sides are
+    shuffled on (key, bucket) into ``spark.sql.shuffle.partitions``
+    partitions, so no task gets much more than ``rows_per_task`` rows of one
+    key.
     """
+    if how not in ("inner", "left"):
+        raise ValueError("how must be 'inner' or 'left'")
     ks = _keys(keys)
     n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if how == "inner":
+        rows = non_null_keys(rows, ks)
     hot = keyed.where(F.col(rows_col) > rows_per_task).select(
         *ks, F.least(F.lit(4 * n), F.ceil(F.col(rows_col) / F.lit(rows_per_task))).cast("int").alias("_buckets")
     )
-    buckets = F.coalesce(F.col("_buckets"), F.lit(1))
+    any_null = None
+    for k in ks:
+        c = F.col(k).isNull()
+        any_null = c if any_null is None else any_null | c
+    buckets = F.when(any_null, F.lit(n)).otherwise(F.coalesce(F.col("_buckets"), F.lit(1)))
     left = (
         rows.join(hot, on=ks, how="left")
         .withColumn("_bucket", F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), buckets).cast("int"))
@@ -93,11 +104,11 @@ def join_to_keyed(
     )
     right = (
         keyed.join(hot, on=ks, how="left")
-        .withColumn("_bucket", F.explode(F.sequence(F.lit(0), buckets - 1)))
+        .withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_buckets"), F.lit(1)) - 1)))
         .drop("_buckets")
         .repartition(n, *ks, "_bucket")
     )
-    return left.join(right, on=[*ks, "_bucket"], how="inner").drop("_bucket")
+    return left.join(right, on=[*ks, "_bucket"], how=how).drop("_bucket")
 
 
 def above_group_mean(value: str = "salary", total: str = "group_sum", count: str = "group_n") -> Column:

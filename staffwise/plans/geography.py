@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffwise.functions import contains_text, fold, full_name, is_blank
-from staffwise.operators.grouping import group_stats, overall_sum_and_count
+from staffwise.operators.grouping import group_stats, join_to_keyed, overall_sum_and_count
 from staffwise.operators.ordering import by_name, sorted_by
 from staffwise.schema import columns
 
@@ -211,16 +211,20 @@ def count_above_region_average(
     and the comparison runs against that small per-region table.
     """
     dept_region = _region_of_department(departments, locations, countries, regions)
-    totals = _dept_totals(employees).select("department_id", "total", "n")
+    totals = _dept_totals(employees).select("department_id", "rows", "total", "n")
     region_stats = (
         dept_region.join(totals, "department_id")
         .groupBy("region_id")
-        .agg(F.sum("total").alias("region_total"), F.sum("n").alias("region_n"))
+        .agg(
+            F.sum("total").alias("region_total"),
+            F.sum("n").alias("region_n"),
+            F.sum("rows").alias("_region_rows"),
+        )
     )
+    placed = employees.select("department_id", "salary").join(dept_region, "department_id")
+    # A region can hold a large share of all employees: split it across tasks.
     above = (
-        employees.select("department_id", "salary")
-        .join(dept_region, "department_id")
-        .join(region_stats, "region_id")
+        join_to_keyed(placed, region_stats, "region_id", "_region_rows")
         .where(F.col("salary") * F.col("region_n") > F.col("region_total"))
         .groupBy("region_id", "region_name")
         .agg(F.count(F.lit(1)).alias("above"))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffwise.functions import full_name
+from staffwise.operators.grouping import join_to_keyed
 from staffwise.operators.hierarchy import chain_tops
 from staffwise.operators.ordering import by_name, sorted_by
 
@@ -109,11 +110,23 @@ WHERE NOT EXISTS (SELECT 1 FROM employees r WHERE r.manager_id = e.employee_id)
 
 
 def employees_without_manager(employees: DataFrame) -> DataFrame:
-    """Employees whose manager id matches no employee (NULL and 0 included)."""
-    ids = employees.select(F.col("employee_id").alias("known_id")).distinct()
-    return employees.join(ids, F.col("manager_id") == F.col("known_id"), "left_anti").select(
-        "employee_id", "first_name", "last_name", "manager_id"
+    """Employees whose manager id matches no employee (NULL and 0 included).
+
+    The manager ids are first reduced to one row per value with its row count
+    and anti-joined with the known ids (two aggregates, no hot key left); rows
+    are then joined to the few orphan values, splitting a value shared by very
+    many rows (such as a 0 placeholder) across tasks.
+    """
+    cols = ["employee_id", "first_name", "last_name", "manager_id"]
+    ids = employees.select(F.col("employee_id").alias("manager_id")).distinct()
+    orphans = (
+        employees.where(F.col("manager_id").isNotNull())
+        .groupBy("manager_id")
+        .agg(F.count(F.lit(1)).alias("_refs"))
+        .join(ids, "manager_id", "left_anti")
     )
+    dangling = join_to_keyed(employees.select(*cols), orphans, "manager_id", "_refs").select(*cols)
+    return dangling.unionByName(employees.where(F.col("manager_id").isNull()).select(*cols))
 
 
 EMPLOYEES_WITHOUT_MANAGER_SQL = """
@@ -256,14 +269,25 @@ def employee_directory(
         .join(regions.select("region_id", "region_name"), "region_id", "left")
         .select("department_id", "department_name", "city", "country_name", "region_name")
     )
-    manager_names = employees.groupBy(F.col("employee_id").alias("_mid")).agg(
+    # One row per referenced manager id: how many rows refer to it and its
+    # smallest full name.  A manager with very many reports is split across
+    # tasks when the rows are joined to it.
+    manager_names = employees.groupBy(F.col("employee_id").alias("manager_id")).agg(
         F.min(full_name()).alias("manager_name")
     )
-    return (
+    references = (
+        employees.where(F.col("manager_id").isNotNull())
+        .groupBy("manager_id")
+        .agg(F.count(F.lit(1)).alias("_refs"))
+        .join(manager_names, "manager_id", "left")
+    )
+    placed = (
         employees.select("employee_id", full_name().alias("employee_name"), "job_id", "department_id", "manager_id")
         .join(jobs.select("job_id", "job_title"), "job_id", "left")
         .join(place, "department_id", "left")
-        .join(manager_names, F.col("manager_id") == F.col("_mid"), "left")
+    )
+    return (
+        join_to_keyed(placed, references, "manager_id", "_refs", how="left")
         .select(
             "employee_id",
             "employee_name",

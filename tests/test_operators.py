@@ -217,3 +217,24 @@ def test_attach_group_stats_splits_a_hot_group(spark):
     )
     assert len(hot_tasks) > 1
     assert max(r["count"] for r in hot_tasks) < 0.5 * 2000
+
+
+def test_join_to_keyed_left_join_with_hot_and_null_keys(spark):
+    from staffwise.operators.grouping import join_to_keyed
+
+    rows = [(i, None if i % 7 == 0 else (1 if i % 2 else i % 40)) for i in range(2000)]
+    df = spark.createDataFrame(rows, "row_id int, k int")
+    counts = {}
+    for _, k in rows:
+        if k is not None:
+            counts[k] = counts.get(k, 0) + 1
+    # Only even keys have a lookup row; key 1 is hot.
+    keyed = spark.createDataFrame(
+        [(k, f"name{k}", c) for k, c in counts.items() if k % 2 == 0 or k == 1], "k int, label string, n long"
+    )
+    out = join_to_keyed(df, keyed, "k", "n", rows_per_task=50, how="left")
+    got = sorted((r.row_id, r.label) for r in out.collect())
+    want = sorted((rid, None if k is None or not (k % 2 == 0 or k == 1) else f"name{k}") for rid, k in rows)
+    assert got == want
+    spread = out.where(F.col("k").isNull() | (F.col("k") == 1)).groupBy(F.spark_partition_id()).count().collect()
+    assert len(spread) > 1
