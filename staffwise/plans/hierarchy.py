@@ -96,10 +96,27 @@ def _manager_ids(employees: DataFrame) -> DataFrame:
     return employees.where(F.col("manager_id").isNotNull()).select(F.col("manager_id").alias("_mgr")).distinct()
 
 
+def _rows_per_id(employees: DataFrame) -> DataFrame:
+    """One row per employee id with the number of rows carrying it."""
+    return employees.groupBy("employee_id").agg(F.count(F.lit(1)).alias("_id_rows"))
+
+
+def _rows_whose_id(employees: DataFrame, ids: DataFrame) -> DataFrame:
+    """Employee rows whose id is in ``ids`` (one row per id with ``_id_rows``);
+    an id repeated on very many rows is split across tasks."""
+    return join_to_keyed(employees, ids, "employee_id", "_id_rows").drop("_id_rows")
+
+
 def employees_without_reports(employees: DataFrame, ordered: bool = False) -> DataFrame:
-    """Employees whose id is nobody's manager_id."""
-    managers = _manager_ids(employees)
-    alone = employees.join(managers, F.col("employee_id") == F.col("_mgr"), "left_anti")
+    """Employees whose id is nobody's manager_id.
+
+    Ids are reduced to one row each and anti-joined with the distinct manager
+    ids (two aggregates); rows are then joined back to the remaining ids.
+    """
+    alone_ids = _rows_per_id(employees).join(
+        _manager_ids(employees), F.col("employee_id") == F.col("_mgr"), "left_anti"
+    )
+    alone = _rows_whose_id(employees, alone_ids)
     return by_name(alone, ordered).select(full_name().alias("employee_name"))
 
 
@@ -145,10 +162,10 @@ def managers_hired_after(
     must.
     """
     reference = employees.where(F.col("job_id") == job).select("hire_date").scalar()
-    managers = _manager_ids(employees)
-    kept = employees.join(managers, F.col("employee_id") == F.col("_mgr"), "left_semi").where(
-        F.datediff(F.col("hire_date"), reference) >= days
+    manager_ids = _rows_per_id(employees).join(
+        _manager_ids(employees), F.col("employee_id") == F.col("_mgr"), "left_semi"
     )
+    kept = _rows_whose_id(employees, manager_ids).where(F.datediff(F.col("hire_date"), reference) >= days)
     return by_name(kept, ordered).select(full_name().alias("manager_name"))
 
 
@@ -226,15 +243,16 @@ GROUP BY m.employee_id
 def name_lookup(employees: DataFrame, ordered: bool = False) -> DataFrame:
     """Each row's full name fetched by id; fails if one id carries more than one
     distinct full name (NULL counts as a name)."""
-    names = employees.groupBy(F.col("employee_id").alias("_id")).agg(
+    names = employees.groupBy("employee_id").agg(
         F.min(full_name()).alias("_name"),
         (F.count_distinct(full_name()) + F.max(full_name().isNull().cast("int"))).alias("_names"),
+        F.count(F.lit(1)).alias("_id_rows"),
     )
     checked = F.when(
         F.col("_names") > 1,
-        F.raise_error(F.concat(F.lit("more than one name for employee_id "), F.col("_id").cast("string"))),
+        F.raise_error(F.concat(F.lit("more than one name for employee_id "), F.col("employee_id").cast("string"))),
     ).otherwise(F.col("_name"))
-    looked_up = employees.select("employee_id").join(names, F.col("employee_id") == F.col("_id")).select(
+    looked_up = _rows_whose_id(employees.select("employee_id"), names).select(
         checked.cast("string").alias("employee_name")
     )
     return sorted_by(looked_up, ordered, "employee_name")
