@@ -184,7 +184,12 @@ def managers_with_reports(employees: DataFrame, min_reports: int = 5, ordered: b
         .agg(F.count(F.lit(1)).alias("report_count"))
         .where(F.col("report_count") >= min_reports)
     )
-    joined = _managers(employees).join(counts, F.col("m_id") == F.col("manager_id"))
+    # One row per qualifying manager id with how many rows carry that id, so a
+    # manager id repeated on very many rows is split across tasks.
+    keyed = counts.join(_rows_per_id(employees), F.col("manager_id") == F.col("employee_id")).select(
+        F.col("manager_id").alias("m_id"), "report_count", "_id_rows"
+    )
+    joined = join_to_keyed(_managers(employees), keyed, "m_id", "_id_rows")
     return sorted_by(joined, ordered, F.col("report_count").desc(), "m_id").select("manager_name", "report_count")
 
 
