@@ -96,17 +96,20 @@ def join_to_keyed(
         c = F.col(k).isNull()
         any_null = c if any_null is None else any_null | c
     buckets = F.when(any_null, F.lit(n)).otherwise(F.coalesce(F.col("_buckets"), F.lit(1)))
+    # Shuffled by column, not to a fixed count: adaptive execution may merge
+    # small partitions, while a hot key's buckets (each about rows_per_task
+    # rows) stay large enough to be kept apart.
     left = (
         rows.join(hot, on=ks, how="left")
         .withColumn("_bucket", F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), buckets).cast("int"))
         .drop("_buckets")
-        .repartition(n, *ks, "_bucket")
+        .repartition(*ks, "_bucket")
     )
     right = (
         keyed.join(hot, on=ks, how="left")
         .withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_buckets"), F.lit(1)) - 1)))
         .drop("_buckets")
-        .repartition(n, *ks, "_bucket")
+        .repartition(*ks, "_bucket")
     )
     return left.join(right, on=[*ks, "_bucket"], how=how).drop("_bucket")
 

@@ -212,9 +212,15 @@ def test_attach_group_stats_splits_a_hot_group(spark):
         members = [x[2] for x in rows if x[1] == g]
         want.append((rid, max(members), len(members)))
     assert got == sorted(want)
-    hot_tasks = (
-        out.where(F.col("g") == 7).groupBy(F.spark_partition_id().alias("p")).count().collect()
-    )
+    # These rows are tiny in bytes; at scale each bucket holds rows_per_task
+    # rows and is large, so here adaptive merging of small partitions is off.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        hot_tasks = (
+            out.where(F.col("g") == 7).groupBy(F.spark_partition_id().alias("p")).count().collect()
+        )
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(hot_tasks) > 1
     assert max(r["count"] for r in hot_tasks) < 0.5 * 2000
 
@@ -236,5 +242,9 @@ def test_join_to_keyed_left_join_with_hot_and_null_keys(spark):
     got = sorted((r.row_id, r.label) for r in out.collect())
     want = sorted((rid, None if k is None or not (k % 2 == 0 or k == 1) else f"name{k}") for rid, k in rows)
     assert got == want
-    spread = out.where(F.col("k").isNull() | (F.col("k") == 1)).groupBy(F.spark_partition_id()).count().collect()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        spread = out.where(F.col("k").isNull() | (F.col("k") == 1)).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(spread) > 1
