@@ -132,7 +132,7 @@ GROUP BY lower(rtrim(d.department_name))
 
 def department_average_salary(employees: DataFrame, departments: DataFrame, name: str = "Sales") -> DataFrame:
     """Mean salary over every department named ``name`` (folded), rounded to cents."""
-    wanted = departments.where(fold("department_name") == name.rstrip().lower()).select("department_id")
+    wanted = departments.where(fold("department_name") == name.rstrip(" ").lower()).select("department_id")
     totals = _dept_totals(employees).join(wanted, "department_id")
     return totals.agg(F.sum("total").alias("total"), F.sum("n").alias("n")).select(
         rounded_ratio("total", "n").alias("average_salary")

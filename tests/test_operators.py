@@ -248,3 +248,15 @@ def test_join_to_keyed_left_join_with_hot_and_null_keys(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(spread) > 1
+
+
+def test_chain_tops_deep_chain_and_long_cycle(spark):
+    depth = 300
+    parents = {1: None}
+    parents.update({i: i - 1 for i in range(2, depth + 1)})
+    parents.update({1000 + i: 1000 + (i + 1) % 50 for i in range(50)})  # a 50-node cycle
+    parents.update({2000: 1010, 2001: 2000})  # a tail leading into the cycle
+    df = spark.createDataFrame(list(parents.items()), "id long, parent long")
+    got = {r.id: (r.top, r.depth) for r in chain_tops(df).collect()}
+    assert got == _brute_chain(parents)
+    assert got[depth] == (1, depth - 1)
