@@ -550,6 +550,3 @@ def salary_quantiles_by_department(employees: DataFrame, accuracy: int = 10000)
             F.col("_q")[1].alias("p90_salary"),
         )
     )
-
-
-DEPARTMENT_COLUMNS = columns("departments")
