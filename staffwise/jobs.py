@@ -246,6 +246,10 @@ def employee_directory(spark: SparkSession, path: str) -> DataFrame:
     return hierarchy.employee_directory(t.employees, t.jobs, t.departments, t.locations, t.countries, t.regions)
 
 
+def reporting_span(spark: SparkSession, path: str) -> DataFrame:
+    return hierarchy.reporting_span(_employees(spark, path))
+
+
 def reporting_chain_depth(spark: SparkSession, path: str) -> DataFrame:
     return hierarchy.reporting_chain_depth(_employees(spark, path))
 

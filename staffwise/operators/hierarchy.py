@@ -74,3 +74,61 @@ def chain_tops(parents: DataFrame, id_col: str = "id", parent_col: str = "parent
         F.when(F.col("done"), F.col("anc")).alias("top"),
         F.when(F.col("done"), F.col("dist")).cast("int").alias("depth"),
     )
+
+
+def subtree_spans(parents: DataFrame, id_col: str = "id", parent_col: str = "parent") -> DataFrame:
+    """For every node with children whose chain reaches a root: its direct
+    children, all descendants, and the number of levels below it.
+
+    Chains are resolved first (``chain_tops``); nodes in or leading into a
+    cycle are left out, and no resolved node can have such a descendant.
+    Totals then accumulate bottom-up one depth level at a time: the children
+    at depth d, already carrying their own totals, are aggregated by parent
+    (a partial aggregation, so a manager with very many reports is summed
+    map-side), which gives the totals of the nodes at depth d - 1.  There is
+    one small job per level of the deepest chain; each level's totals are
+    checkpointed so the plan stays short.
+
+    Returns ``id_col``, ``direct`` (bigint), ``total`` (bigint) and ``levels`` (int).
+    """
+    spark = parents.sparkSession
+    checkpoint_root(spark)
+    tops = chain_tops(parents, id_col=id_col, parent_col=parent_col)
+    nodes = (
+        tops.where(F.col("top").isNotNull())
+        .join(parents.select(F.col(id_col), F.col(parent_col).alias("_parent")), id_col)
+        .select(F.col(id_col).alias("id"), "_parent", "depth")
+        .where(F.col("depth") > 0)
+        .checkpoint(eager=True)
+    )
+    deepest = nodes.agg(F.max("depth")).first()[0]
+    if deepest is None:
+        return spark.createDataFrame(
+            [], f"{id_col} {parents.schema[id_col].dataType.simpleString()}, direct bigint, total bigint, levels int"
+        )
+    carried = None
+    spans = []
+    for depth in range(deepest, 0, -1):
+        level = nodes.where(F.col("depth") == depth).select("id", "_parent")
+        if carried is None:
+            below = level.select("_parent", F.lit(0).cast("bigint").alias("_total"), F.lit(0).alias("_levels"))
+        else:
+            below = level.join(carried, "id", "left").select(
+                "_parent",
+                F.coalesce("total", F.lit(0).cast("bigint")).alias("_total"),
+                F.coalesce("levels", F.lit(0)).alias("_levels"),
+            )
+        carried = (
+            below.groupBy(F.col("_parent").alias("id"))
+            .agg(
+                F.count(F.lit(1)).alias("direct"),
+                F.sum(F.col("_total") + 1).cast("bigint").alias("total"),
+                (F.max("_levels") + 1).cast("int").alias("levels"),
+            )
+            .checkpoint(eager=True)
+        )
+        spans.append(carried)
+    out = spans[0]
+    for part in spans[1:]:
+        out = out.unionByName(part)
+    return out.select(F.col("id").alias(id_col), "direct", "total", "levels")

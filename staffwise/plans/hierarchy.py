@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from staffwise.functions import full_name
 from staffwise.operators.grouping import join_to_keyed
-from staffwise.operators.hierarchy import chain_tops
+from staffwise.operators.hierarchy import chain_tops, subtree_spans
 from staffwise.operators.ordering import by_name, sorted_by
 
 
@@ -348,6 +348,48 @@ def reporting_chain_depth(employees: DataFrame) -> DataFrame:
     return tops.select("employee_id", F.col("top").alias("top_manager_id"), "depth")
 
 
+def reporting_span(employees: DataFrame) -> DataFrame:
+    """For every manager whose own reporting chain reaches the top: direct
+    reports, total reports at all levels below, and how many levels deep the
+    organisation below goes.  An id's manager is the smallest non-NULL
+    manager_id among its rows; ids in or below a reporting cycle are left out.
+    """
+    parents = employees.groupBy("employee_id").agg(F.min("manager_id").alias("manager_id"))
+    spans = subtree_spans(parents, id_col="employee_id", parent_col="manager_id")
+    return spans.select(
+        "employee_id",
+        F.col("direct").alias("direct_reports"),
+        F.col("total").alias("total_reports"),
+        F.col("levels").alias("levels_below"),
+    )
+
+
+# Walk every id up its chain; ids whose walk reaches a root give (id, ancestor, steps) pairs.
+REPORTING_SPAN_SQL = """
+WITH RECURSIVE p AS (
+  SELECT employee_id AS id, min(manager_id) AS parent FROM employees GROUP BY employee_id
+), node AS (
+  SELECT p.id, CASE WHEN p.parent IS NULL OR p.parent = 0 OR p.parent = p.id
+                         OR NOT EXISTS (SELECT 1 FROM p q WHERE q.id = p.parent) THEN NULL ELSE p.parent END AS parent
+  FROM p
+), walk AS (
+  SELECT id, id AS cur, 0 AS steps FROM node
+  UNION ALL
+  SELECT w.id, n.parent, w.steps + 1 FROM walk w JOIN node n ON n.id = w.cur
+  WHERE n.parent IS NOT NULL AND w.steps < (SELECT count(*) FROM node)
+), resolved AS (
+  SELECT DISTINCT w.id FROM walk w JOIN node r ON r.id = w.cur WHERE r.parent IS NULL
+)
+SELECT w.cur AS employee_id,
+       count(*) FILTER (WHERE w.steps = 1) AS direct_reports,
+       count(*) AS total_reports,
+       CAST(max(w.steps) AS INTEGER) AS levels_below
+FROM walk w
+WHERE w.steps >= 1 AND w.id IN (SELECT id FROM resolved)
+GROUP BY w.cur
+"""
+
+
 REPORTING_CHAIN_DEPTH_SQL = """
 WITH RECURSIVE p AS (
   SELECT employee_id AS id, min(manager_id) AS parent FROM employees GROUP BY employee_id

@@ -260,3 +260,28 @@ def test_chain_tops_deep_chain_and_long_cycle(spark):
     got = {r.id: (r.top, r.depth) for r in chain_tops(df).collect()}
     assert got == _brute_chain(parents)
     assert got[depth] == (1, depth - 1)
+
+
+def test_subtree_spans_matches_brute_force(spark):
+    from staffwise.operators.hierarchy import subtree_spans
+
+    parents = {1: None, 2: 1, 3: 1, 4: 2, 5: 4, 6: 4, 7: 6, 8: 3}
+    parents.update({20: 0, 21: 20, 22: 999})  # 0 and unknown managers are roots
+    parents.update({30: 31, 31: 30, 32: 30, 33: 32})  # a cycle and ids below it
+    df = spark.createDataFrame(list(parents.items()), "id long, parent long")
+    got = {r.id: (r.direct, r.total, r.levels) for r in subtree_spans(df).collect()}
+    chains = _brute_chain(parents)
+    resolved = {x for x, (top, _) in chains.items() if top is not None}
+    want = {}
+    for m in resolved:
+        below = []
+        for x in resolved:
+            cur, steps = x, 0
+            while parents.get(cur) in resolved and parents[cur] != cur and cur != chains[x][0]:
+                cur, steps = parents[cur], steps + 1
+                if cur == m:
+                    below.append((x, steps))
+                    break
+        if below:
+            want[m] = (sum(1 for _, s in below if s == 1), len(below), max(s for _, s in below))
+    assert got == want
