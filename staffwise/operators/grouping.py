@@ -3,10 +3,12 @@
 Correlated subqueries such as "salary above the department's mean" are
 decorrelated into an aggregate joined back on the group key.  The aggregate
 uses partial (map-side) aggregation, so a hot group - one department holding
-a large share of all rows - never lands in a single task, and the joined-back
-side has one row per group, which Spark broadcasts when it is small or splits
-with adaptive skew-join handling when it is not.  A window over the group
-would instead push every row of the hot group through one task.
+a large share of all rows - never lands in a single task.  The joined-back
+side has one row per group: Spark broadcasts it when it is small, and
+otherwise ``join_to_keyed`` spreads a hot group's rows over hash buckets
+(adaptive skew handling does not split a join fed by an aggregation).  A
+window over the group would instead push every row of the hot group through
+one task.
 
 Rows whose group key is NULL are dropped first: an equality correlation never
 matches NULL, while ``groupBy`` would make NULL a group of its own.

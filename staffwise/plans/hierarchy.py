@@ -3,11 +3,12 @@
 A manager is the employees row whose ``employee_id`` equals another row's
 ``manager_id``.  These are self-joins of the fact table on that key.  A few
 managers (the president, department heads) have very many reports, so the
-join key is skewed on the reports' side; Spark's adaptive execution splits
-those partitions (inner, left-outer and anti joins) while the manager side
-holds about one row per id.  Where only counts per manager are needed, the
-reports are aggregated by ``manager_id`` first, which collapses the hot ids
-map-side before any shuffle.
+join key is skewed on the reports' side.  When both sides are plain employee
+rows, Spark's adaptive execution splits those partitions; when one side is an
+aggregate (manager names, per-id counts), which adaptive execution cannot
+split, ``join_to_keyed`` spreads a hot id over hash buckets instead.  Where
+only counts per manager are needed, the reports are aggregated by
+``manager_id`` first, which collapses the hot ids map-side before any shuffle.
 """
 
 from __future__ import annotations

@@ -8,9 +8,11 @@ joined to departments.  The hot department (a large share of all rows) is
 thereby collapsed before any shuffle, and the join moves no employee rows.
 
 Reports that keep employee rows (comparisons with a department's mean or
-maximum) attach the department aggregate back to the rows: that side has one
-row per department, so Spark broadcasts it when it is small and otherwise
-splits skewed partitions adaptively.
+maximum) attach the department aggregate back to the rows.  That side has one
+row per department, so Spark broadcasts it when it is small; otherwise the
+join splits a department with very many rows into hash buckets itself
+(``operators.grouping.join_to_keyed``), since adaptive execution cannot split
+a join fed by an aggregation.
 
 Names are grouped and compared ignoring case and trailing spaces
 (``lower(rtrim(name))``), and reported in that folded form.
