@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staffwise.operators.grouping import join_to_keyed
 from staffwise.sources.catalog import checkpoint_root
 
 
@@ -28,8 +29,15 @@ def chain_tops(parents: DataFrame, id_col: str = "id", parent_col: str = "parent
     spark = parents.sparkSession
     checkpoint_root(spark)
     nodes = parents.select(F.col(id_col).alias("id"), F.col(parent_col).alias("parent"))
-    ids = nodes.select(F.col("id").alias("pid"), F.lit(True).alias("pid_exists"))
-    marked = nodes.join(ids, F.col("parent") == F.col("pid"), "left")
+    # The two set-up joins look nodes up by their manager, a key that a
+    # manager with very many reports makes hot, and their other side comes
+    # from the same aggregate, a shape adaptive execution cannot split.  So
+    # they spread hot managers themselves, sized by one count per manager.
+    # (The per-round joins below read both sides from a checkpoint, and
+    # adaptive execution splits those.)
+    reports = nodes.where(F.col("parent").isNotNull()).groupBy("parent").agg(F.count(F.lit(1)).alias("_reports"))
+    existing = nodes.select(F.col("id").alias("parent"), F.lit(True).alias("pid_exists")).join(reports, "parent")
+    marked = join_to_keyed(nodes, existing, "parent", "_reports", how="left").drop("_reports")
     is_root = (
         F.col("parent").isNull()
         | (F.col("parent") == 0)
@@ -43,9 +51,13 @@ def chain_tops(parents: DataFrame, id_col: str = "id", parent_col: str = "parent
         is_root.alias("root"),
     )
     # A node is resolved once its pointer is a root; "root" marks roots themselves.
-    roots = state.where("root").select(F.col("id").alias("anc"), F.lit(True).alias("anc_is_root"))
+    roots = (
+        state.where("root")
+        .select(F.col("id").alias("anc"), F.lit(True).alias("anc_is_root"))
+        .join(reports.withColumnRenamed("parent", "anc"), "anc")
+    )
     state = (
-        state.join(roots, on="anc", how="left")
+        join_to_keyed(state, roots, "anc", "_reports", how="left")
         .select("id", "anc", "dist", (F.col("root") | F.col("anc_is_root").isNotNull()).alias("done"))
         .checkpoint(eager=True)
     )
