@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import uuid
 import zlib
 
@@ -45,10 +46,15 @@ FILE_CHARS = 16_000_000
 SELECT_STEP = 256
 #: Unicode's white space, as a set of a pattern.
 _SPACE = "\t-\r \x85\xa0" + "".join(map(chr, (0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
-#: White space, then what follows it up to the next white space.  No token crosses such a border: a token of the
-#: vocabularies' split pattern never goes on with white space after another character.
-_PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-REMEMBERED_PIECES = 300_000
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
+#: Pieces of a text that never share a token, by the split pattern of byte-level vocabularies: a word of plain letters
+#: with at most one space before it, a single line break before a letter, or anything up to the next white space.
+_PIECE = re.compile(rf"[ ]?+[{_LETTERS}]++(?=[{_SPACE}!-@\[-`{{-~]|\Z)|\n(?=[{_LETTERS}])|[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++")
+_WORD = re.compile(f" ?[{_LETTERS}]+")
+#: How byte-level vocabularies write bytes: printable ones as themselves, the others from character 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_CHARACTERS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+REMEMBERED_PIECES = 1_000_000
 
 
 class EliasFano:
@@ -126,34 +132,36 @@ class TokenFile:
         return b"".join([MAGIC, head.tobytes(), known.tobytes(), ends.low, ends.high, ids.astype(f"<u{width}").tobytes()])
 
 
-class Encoder:
-    """Token ids of whole texts by a ``tokenizers`` vocabulary file.
+class Encoder(dict):
+    """Token ids of whole texts by a byte-level vocabulary file of the ``tokenizers`` library.
 
-    Encodes each distinct piece between white space once and remembers it,
-    which gives the same ids as encoding the text at once for byte-level
-    vocabularies that split before white space.  Names of special tokens that
-    a text contains are ordinary text.
+    Encodes each distinct piece of text once and remembers its ids, which
+    together are those of the text encoded at once.  A plain word is one input
+    of the library's merge model; other pieces go through its whole encoder.
+    Names of special tokens that a text contains are ordinary text.
     """
 
     def __init__(self, path: str):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        self.merge = self.tokenizer.model.tokenize
+
+    def __missing__(self, piece: str) -> bytes:
+        if _WORD.fullmatch(piece):
+            ids = [token.id for token in self.merge(piece.encode().decode("latin-1").translate(_BYTE_CHARACTERS))]
+        else:
+            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        found = self[piece] = struct.pack(f"<{len(ids)}I", *ids)
+        return found
 
     def encode(self, text: str | None) -> np.ndarray:
-        pieces = _PIECE.findall(text) if text else []
-        known = self.known
-        if new := set(pieces).difference(known):
-            if len(known) > REMEMBERED_PIECES:
-                known.clear()
-                new = set(pieces)
-            new = list(new)
-            for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[piece] = np.array(found.ids, "<u4").tobytes()
-        return np.frombuffer(b"".join(map(known.__getitem__, pieces)), "<u4")
+        if len(self) > REMEMBERED_PIECES:
+            self.clear()
+        return np.frombuffer(b"".join(map(self.__getitem__, _PIECE.findall(text or ""))), "<u4")
 
 
 def _write(folder: str, name: str, content: bytes) -> None:
@@ -210,14 +218,16 @@ def read_token_files(spark, folder: str) -> DataFrame:
         for batch in batches:
             for name, content in zip(batch.column("file").to_pylist(), batch.column("content")):
                 tokens = TokenFile(content.as_py())
-                for at in range(0, len(tokens), 500):
-                    places = range(at, min(at + 500, len(tokens)))
+                for at in range(0, len(tokens), 5000):
+                    places = range(at, min(at + 5000, len(tokens)))
+                    documents = [tokens.document(i) for i in places]
+                    lengths = np.array([len(d) for d in documents])
                     yield pa.RecordBatch.from_pydict({
                         "file": [name] * len(places),
                         "doc_id": pa.array([tokens.doc_id(i) for i in places], pa.int64()),
-                        "start": [tokens.start(i) for i in places],
-                        "n_tokens": [len(tokens.document(i)) for i in places],
-                        "ids_crc32": [zlib.crc32(tokens.document(i).astype("<u4").tobytes()) for i in places],
+                        "start": tokens.start(at) + np.cumsum(lengths) - lengths,
+                        "n_tokens": lengths,
+                        "ids_crc32": [zlib.crc32(d.astype("<u4").tobytes()) for d in documents],
                     })
 
     return files.mapInArrow(run, "file string, doc_id long, start long, n_tokens long, ids_crc32 long")
