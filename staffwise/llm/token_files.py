@@ -28,6 +28,7 @@ import re
 import struct
 import uuid
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -54,7 +55,7 @@ _WORD = re.compile(f" ?[{_LETTERS}]+")
 #: How byte-level vocabularies write bytes: printable ones as themselves, the others from character 256 on.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _BYTE_CHARACTERS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 800_000
 
 
 class EliasFano:
@@ -164,6 +165,12 @@ class Encoder(dict):
         return np.frombuffer(b"".join(map(self.__getitem__, _PIECE.findall(text or ""))), "<u4")
 
 
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> Encoder:
+    """One encoder for all tasks of a worker process, so that they share its known pieces."""
+    return Encoder(path)
+
+
 def _write(folder: str, name: str, content: bytes) -> None:
     """Write a whole file; readers never see a part of it."""
     system, path = fs.FileSystem.from_uri(folder)
@@ -186,7 +193,7 @@ def write_token_files(documents: DataFrame, folder: str, vocabulary: str, file_c
     ordered = spread.sortWithinPartitions(F.asc_nulls_first("doc_id"), F.xxhash64("text"))
 
     def run(batches):
-        encoder, part = Encoder(vocabulary), TaskContext.get().partitionId()
+        encoder, part = _encoder(vocabulary), TaskContext.get().partitionId()
         doc_ids, encoded, size, number = [], [], 0, 0
 
         def flush():
