@@ -4,6 +4,7 @@ from staffwise.functions.columns import (
     MONTH_NAMES,
     WEEKDAY_NAMES,
     completed_months,
+    wide_sum,
     contains_text,
     decimal_lit,
     ends_with_text,
@@ -22,6 +23,7 @@ __all__ = [
     "MONTH_NAMES",
     "WEEKDAY_NAMES",
     "completed_months",
+    "wide_sum",
     "contains_text",
     "decimal_lit",
     "ends_with_text",

@@ -102,8 +102,20 @@ def parse_strict_date(c: Column | str) -> Column:
 
 
 def completed_months(start: Column | str, end: Column | str) -> Column:
-    """Whole calendar months from ``start`` to ``end``, truncated toward zero."""
-    return F.timestamp_diff("MONTH", _col(start), _col(end))
+    """Whole calendar months from ``start`` to ``end``, truncated toward zero.
+
+    Counted from year, month and day, so no time zone can shift a date.
+    """
+    first, last = _col(start), _col(end)
+    months = 12 * (F.year(last) - F.year(first)) + F.month(last) - F.month(first)
+    days = F.day(last) - F.day(first)
+    unfinished = F.when((months > 0) & (days < 0), 1).when((months < 0) & (days > 0), -1).otherwise(0)
+    return (months - unfinished).cast("bigint")
+
+
+def wide_sum(amount: str) -> Column:
+    """Exact sum of a money column, with room for 10^26; NULL without values."""
+    return F.sum(F.col(amount).cast("decimal(18,2)"))
 
 
 def decimal_lit(value) -> Column:

@@ -406,6 +406,7 @@ def headcount_stream(spark: SparkSession, path: str) -> DataFrame:
     if fs.getFileStatus(hadoop_path).isDirectory():
         folder, pattern = source, "*.parquet"
     else:
+        tag += f"_{fs.getFileStatus(hadoop_path).getModificationTime()}"  # a replaced file is counted anew
         folder, pattern = path, "employees.parquet"
     return run_headcount_stream(spark, folder, table=f"department_headcount_{tag}", pattern=pattern)
 

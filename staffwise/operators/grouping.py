@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staffwise.functions.columns import wide_sum
+
 
 def _keys(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
@@ -139,5 +141,5 @@ def overall_sum_and_count(df: DataFrame, value: str = "salary") -> tuple[Column,
     """The sum and the count of non-NULL ``value`` over all rows, as two columns
     backed by one scalar subquery: Spark runs the aggregation once, before the
     main query, and substitutes the values (no join, no second scan)."""
-    totals = df.agg(F.struct(F.sum(value).alias("total"), F.count(value).alias("n"))).scalar()
+    totals = df.agg(F.struct(wide_sum(value).alias("total"), F.count(value).alias("n"))).scalar()
     return totals.getField("total"), totals.getField("n")

@@ -34,7 +34,7 @@ def event_datetime_split(events: DataFrame) -> DataFrame:
     return events.select(
         "event_id",
         F.to_date("ts").alias("event_date"),
-        F.date_format("ts", "HH:mm:ss").alias("event_time"),
+        F.substring(F.col("ts").cast("string"), 12, 8).alias("event_time"),
     )
 
 
@@ -62,7 +62,7 @@ def event_age_days(events: DataFrame, as_of: str | dt.datetime = "2024-02-01 00:
     moment = as_of if isinstance(as_of, dt.datetime) else dt.datetime.fromisoformat(as_of)
     return events.select(
         "event_id",
-        F.timestamp_diff("DAY", F.col("ts"), F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")).cast("bigint").alias("age_days"),
+        F.date_part(F.lit("DAY"), F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz") - F.col("ts")).cast("bigint").alias("age_days"),
     )
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffwise.functions import contains_text, fold, full_name, is_blank
+from staffwise.functions.columns import wide_sum
 from staffwise.operators.grouping import group_stats, join_to_keyed, overall_sum_and_count
 from staffwise.operators.ordering import by_name, sorted_by
 from staffwise.schema import columns
@@ -25,7 +26,7 @@ def _dept_totals(employees: DataFrame) -> DataFrame:
         employees,
         "department_id",
         rows=F.count(F.lit(1)),
-        total=F.sum("salary"),
+        total=wide_sum("salary"),
         n=F.count("salary"),
         high=F.max("salary"),
     )

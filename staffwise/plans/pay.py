@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffwise.functions import contains_text, decimal_lit, fold, full_name, rounded_ratio
+from staffwise.functions import contains_text, decimal_lit, fold, full_name, rounded_ratio, wide_sum
 from staffwise.operators.grouping import (
     above_group_mean,
     attach_group_stats,
@@ -295,7 +295,7 @@ LIMIT 1
 
 def _with_department_mean(employees: DataFrame) -> DataFrame:
     return attach_group_stats(
-        employees, "department_id", group_sum=F.sum("salary"), group_n=F.count("salary")
+        employees, "department_id", group_sum=wide_sum("salary"), group_n=F.count("salary")
     )
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from staffwise.functions import (
     completed_months,
+    wide_sum,
     decimal_lit,
     ends_with_text,
     full_name,
@@ -166,7 +167,7 @@ SALARY_RANGE_SQL = "SELECT CAST(max(salary) - min(salary) AS DECIMAL(9,2)) AS sa
 def average_salary(employees: DataFrame) -> DataFrame:
     """Company mean salary, rounded exactly to cents (halves away from zero)."""
     return employees.agg(
-        F.sum("salary").alias("total"), F.count("salary").alias("n")
+        wide_sum("salary").alias("total"), F.count("salary").alias("n")
     ).select(rounded_ratio("total", "n").alias("average_salary"))
 
 

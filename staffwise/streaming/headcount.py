@@ -10,9 +10,10 @@ as an uninterrupted run, without double counting.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from staffwise.schema import raw_schema
 from staffwise.sources.catalog import DEFAULT_DATABASE, checkpoint_root, ensure_database, qualified
@@ -23,9 +24,19 @@ def headcount_counts(stream: DataFrame) -> DataFrame:
     return stream.groupBy("department_id").agg(F.count(F.lit(1)).alias("employee_count"))
 
 
-COUNTS_SCHEMA = T.StructType(
-    [T.StructField("department_id", T.LongType()), T.StructField("employee_count", T.LongType(), False)]
-)
+#: Table property with the folder that holds the stream's progress.
+PROGRESS_PROPERTY = "headcount.progress"
+
+
+def _progress_folder(spark: SparkSession, table: str, database: str) -> str:
+    """The folder noted in the table; a new one for a new table, so that a dropped table is counted from the start."""
+    target = qualified(table, database)
+    if spark.catalog.tableExists(target):
+        for row in spark.sql(f"SHOW TBLPROPERTIES {target}").collect():
+            if row.key == PROGRESS_PROPERTY:
+                return row.value
+    return f"{checkpoint_root(spark)}/streams/{database}.{table}-{uuid.uuid4().hex}"
+
 
 # The final table equals this batch query over all input files.
 HEADCOUNT_STREAM_SQL = "SELECT department_id, count(*) AS employee_count FROM employees GROUP BY department_id"
@@ -44,21 +55,24 @@ def start_headcount_stream(
     """Start the streaming job reading the employee Parquet files under the
     folder ``source`` whose names match ``pattern``.
 
-    ``checkpoint`` defaults to a folder named after the table under the shared
-    checkpoint root.  Returns the running ``StreamingQuery``.
+    ``checkpoint`` defaults to a folder under the shared checkpoint root that
+    belongs to the table and is noted in its properties.  Returns the running ``StreamingQuery``.
     """
     ensure_database(spark, database)
     target = qualified(table, database)
+    location = checkpoint or _progress_folder(spark, table, database)
     # The table exists (empty) even before the first batch arrives.
-    spark.createDataFrame([], COUNTS_SCHEMA).write.mode("ignore").format("parquet").saveAsTable(target)
-    location = checkpoint or f"{checkpoint_root(spark)}/streams/{database}.{table}"
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {target} (department_id BIGINT, employee_count BIGINT) USING parquet "
+        f"TBLPROPERTIES ('{PROGRESS_PROPERTY}' = '{location}')"
+    )
     reader = spark.readStream.schema(raw_schema("employees")).option("pathGlobFilter", pattern)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     counts = headcount_counts(reader.parquet(source))
 
     def write_batch(batch: DataFrame, _epoch: int) -> None:
-        batch.write.mode("overwrite").format("parquet").saveAsTable(target)
+        batch.select("department_id", "employee_count").write.insertInto(target, overwrite=True)
 
     writer = (
         counts.writeStream.outputMode("complete")
