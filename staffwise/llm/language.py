@@ -26,7 +26,7 @@ UNDETERMINED = "und"
 LONGEST_NGRAM = 4
 _LETTERS = re.compile(r"[^\W\d_]+")
 #: Scored words that a task remembers.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 50_000
 
 
 def _words(text: str | None) -> Counter:

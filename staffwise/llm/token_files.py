@@ -55,7 +55,7 @@ _WORD = re.compile(f" ?[{_LETTERS}]+")
 #: How byte-level vocabularies write bytes: printable ones as themselves, the others from character 256 on.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _BYTE_CHARACTERS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
-REMEMBERED_PIECES = 800_000
+REMEMBERED_PIECES = 500_000
 
 
 class EliasFano:
