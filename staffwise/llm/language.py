@@ -31,8 +31,7 @@ REMEMBERED_WORDS = 50_000
 
 def _words(text: str | None) -> Counter:
     """Runs of letters in lower case.  ``\\w`` also takes numerals such as ``½``, which are no letters."""
-    found = Counter(_LETTERS.findall(text.lower())) if text else Counter()
-    return found
+    return Counter(_LETTERS.findall(text.lower())) if text else Counter()
 
 
 def _ngrams(word: str):
@@ -115,12 +114,14 @@ def train(
 
     def start():
         def count(columns: dict) -> dict:
-            seen: Counter = Counter()
+            words: Counter = Counter()
             for lang, text in zip(columns["lang"], columns["text"]):
-                for word, n in _words(text).items():
-                    seen[lang, "word", word] += n
-                    for gram in _ngrams(word):
-                        seen[lang, str(len(gram)), gram] += n
+                words.update({(lang, word): n for word, n in _words(text).items()})
+            seen: Counter = Counter()
+            for (lang, word), n in words.items():
+                seen[lang, "word", word] += n
+                for gram in _ngrams(word):
+                    seen[lang, str(len(gram)), gram] += n
             return {"lang": [k[0] for k in seen], "kind": [k[1] for k in seen], "entry": [k[2] for k in seen], "n": list(seen.values())}
 
         return count
