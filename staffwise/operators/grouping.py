@@ -1,14 +1,13 @@
 """Comparing a row with aggregates of its own group.
 
 Correlated subqueries such as "salary above the department's mean" are
-decorrelated into an aggregate joined back on the group key.  The aggregate
-uses partial (map-side) aggregation, so a hot group - one department holding
-a large share of all rows - never lands in a single task.  The joined-back
-side has one row per group: Spark broadcasts it when it is small, and
-otherwise ``join_to_keyed`` spreads a hot group's rows over hash buckets
-(adaptive skew handling does not split a join fed by an aggregation).  A
-window over the group would instead push every row of the hot group through
-one task.
+decorrelated into an aggregate joined back on the group key.  The aggregate is
+partly computed before the shuffle, so a hot group - one department holding a
+large share of all rows - never lands in a single task.  It is stored before
+it is joined back: Spark then knows its size and broadcasts it when it is
+small, and otherwise adaptive execution can split a hot group's rows over
+tasks, which it does not do for a join fed by an aggregation.  A window over
+the group would instead push every row of the hot group through one task.
 
 Rows whose group key is NULL are dropped first: an equality correlation never
 matches NULL, while ``groupBy`` would make NULL a group of its own.
@@ -22,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffwise.functions.columns import wide_sum
+from staffwise.sources.catalog import stored
 
 
 def _keys(keys: str | Sequence[str]) -> list[str]:
@@ -42,80 +42,10 @@ def group_stats(df: DataFrame, keys: str | Sequence[str], **aggs: Column) -> Dat
     return non_null_keys(df, ks).groupBy(*ks).agg(*[a.alias(n) for n, a in aggs.items()])
 
 
-DEFAULT_ROWS_PER_TASK = 2_000_000
-
-
-def attach_group_stats(
-    df: DataFrame, keys: str | Sequence[str], rows_per_task: int = DEFAULT_ROWS_PER_TASK, **aggs: Column
-) -> DataFrame:
-    """Every row with a non-NULL key, plus its group's aggregates as columns.
-
-    Adaptive execution cannot split a skewed partition of a sort-merge join
-    whose other side is read straight from an aggregation, which is exactly
-    this join.  So hot groups are split explicitly: a group with more than
-    ``rows_per_task`` rows gets that many buckets (the aggregate counts its
-    rows, no extra pass), each of its rows goes to the bucket chosen by a hash
-    of the row, and its one aggregate row is copied to every bucket.  Both
-    sides are shuffled on (key, bucket) into ``spark.sql.shuffle.partitions``
-    partitions; when the aggregate is small Spark broadcasts it instead.
-    """
-    ks = _keys(keys)
-    base = non_null_keys(df, ks)
-    stats = base.groupBy(*ks).agg(
-        *[a.alias(name) for name, a in aggs.items()], F.count(F.lit(1)).alias("_group_rows")
-    )
-    return join_to_keyed(base, stats, ks, "_group_rows", rows_per_task).drop("_group_rows")
-
-
-def join_to_keyed(
-    rows: DataFrame,
-    keyed: DataFrame,
-    keys: str | Sequence[str],
-    rows_col: str,
-    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
-    how: str = "inner",
-) -> DataFrame:
-    """Inner or left join of ``rows`` to ``keyed``, a table with one row per
-    key whose ``rows_col`` says how many of ``rows`` carry that key.
-
-    Keys with more than ``rows_per_task`` rows are split into buckets: a row
-    goes to the bucket chosen by a hash of the row, and the key's one row in
-    ``keyed`` is copied to every bucket.  Rows with a NULL key match nothing,
-    so (in a left join) they are spread over all partitions.  Both sides are
-    shuffled on (key, bucket) into ``spark.sql.shuffle.partitions``
-    partitions, so no task gets much more than ``rows_per_task`` rows of one
-    key.
-    """
-    if how not in ("inner", "left"):
-        raise ValueError("how must be 'inner' or 'left'")
+def attach_group_stats(df: DataFrame, keys: str | Sequence[str], **aggs: Column) -> DataFrame:
+    """Every row with a non-NULL key, plus its group's aggregates as columns."""
     ks = _keys(keys)
-    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if how == "inner":
-        rows = non_null_keys(rows, ks)
-    hot = keyed.where(F.col(rows_col) > rows_per_task).select(
-        *ks, F.least(F.lit(4 * n), F.ceil(F.col(rows_col) / F.lit(rows_per_task))).cast("int").alias("_buckets")
-    )
-    any_null = None
-    for k in ks:
-        c = F.col(k).isNull()
-        any_null = c if any_null is None else any_null | c
-    buckets = F.when(any_null, F.lit(n)).otherwise(F.coalesce(F.col("_buckets"), F.lit(1)))
-    # Shuffled by column, not to a fixed count: adaptive execution may merge
-    # small partitions, while a hot key's buckets (each about rows_per_task
-    # rows) stay large enough to be kept apart.
-    left = (
-        rows.join(hot, on=ks, how="left")
-        .withColumn("_bucket", F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), buckets).cast("int"))
-        .drop("_buckets")
-        .repartition(*ks, "_bucket")
-    )
-    right = (
-        keyed.join(hot, on=ks, how="left")
-        .withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_buckets"), F.lit(1)) - 1)))
-        .drop("_buckets")
-        .repartition(*ks, "_bucket")
-    )
-    return left.join(right, on=[*ks, "_bucket"], how=how).drop("_bucket")
+    return non_null_keys(df, ks).join(stored(group_stats(df, ks, **aggs), "group-stats"), ks)
 
 
 def above_group_mean(value: str = "salary", total: str = "group_sum", count: str = "group_n") -> Column:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffwise.operators.grouping import join_to_keyed
 from staffwise.sources.catalog import checkpoint_root
 
 
@@ -20,68 +19,47 @@ def chain_tops(parents: DataFrame, id_col: str = "id", parent_col: str = "parent
     its pointer's pointer, doubling the distance covered, so a chain of depth
     d is resolved in about log2(d) rounds of one distributed join each.  Depths
     along a chain are contiguous, so a round that resolves no node proves that
-    every node still open leads into a cycle.  Each round's state is
-    checkpointed to the shared checkpoint folder, which keeps the lineage
-    short and lets a lost executor recompute from the last round only.
+    every node still open leads into a cycle.  Each round writes only the nodes
+    still open to the shared checkpoint folder, which keeps the lineage short,
+    lets a lost executor recompute from the last round only, and lets adaptive
+    execution split a manager with very many reports.
 
     Returns columns ``id_col``, ``top`` (same type as the id) and ``depth`` (int).
     """
-    spark = parents.sparkSession
-    checkpoint_root(spark)
-    nodes = parents.select(F.col(id_col).alias("id"), F.col(parent_col).alias("parent"))
-    # The two set-up joins look nodes up by their manager, a key that a
-    # manager with very many reports makes hot, and their other side comes
-    # from the same aggregate, a shape adaptive execution cannot split.  So
-    # they spread hot managers themselves, sized by one count per manager.
-    # (The per-round joins below read both sides from a checkpoint, and
-    # adaptive execution splits those.)
-    reports = nodes.where(F.col("parent").isNotNull()).groupBy("parent").agg(F.count(F.lit(1)).alias("_reports"))
-    existing = nodes.select(F.col("id").alias("parent"), F.lit(True).alias("pid_exists")).join(reports, "parent")
-    marked = join_to_keyed(nodes, existing, "parent", "_reports", how="left").drop("_reports")
-    is_root = (
-        F.col("parent").isNull()
-        | (F.col("parent") == 0)
-        | (F.col("parent") == F.col("id"))
-        | F.col("pid_exists").isNull()
-    )
-    state = marked.select(
-        "id",
-        F.when(is_root, F.col("id")).otherwise(F.col("parent")).alias("anc"),
-        F.when(is_root, F.lit(0)).otherwise(F.lit(1)).alias("dist"),
-        is_root.alias("root"),
-    )
-    # A node is resolved once its pointer is a root; "root" marks roots themselves.
-    roots = (
-        state.where("root")
-        .select(F.col("id").alias("anc"), F.lit(True).alias("anc_is_root"))
-        .join(reports.withColumnRenamed("parent", "anc"), "anc")
-    )
+    checkpoint_root(parents.sparkSession)
+    nodes = parents.select(F.col(id_col).alias("id"), F.col(parent_col).alias("parent")).checkpoint()
+    ids = nodes.select(F.col("id").alias("pid"))
+    is_root = F.col("parent").isNull() | (F.col("parent") == 0) | (F.col("parent") == F.col("id")) | F.col("pid").isNull()
     state = (
-        join_to_keyed(state, roots, "anc", "_reports", how="left")
-        .select("id", "anc", "dist", (F.col("root") | F.col("anc_is_root").isNotNull()).alias("done"))
-        .checkpoint(eager=True)
+        nodes.join(ids, F.col("parent") == F.col("pid"), "left")
+        .select("id", "parent", is_root.alias("done"))
+        .select(
+            "id",
+            F.when(F.col("done"), F.col("id")).otherwise(F.col("parent")).alias("anc"),
+            F.when(F.col("done"), 0).otherwise(1).alias("dist"),
+            "done",
+        )
+        .checkpoint()
     )
-    resolved = state.where("done").count()
-    while True:
-        open_nodes = state.where(~F.col("done"))
-        lookup = state.select(
+    resolved, waiting = state.where("done"), state.where("NOT done")
+    while not waiting.isEmpty():
+        pointers = resolved.unionByName(waiting).select(
             F.col("id").alias("anc"),
             F.col("anc").alias("next_anc"),
             F.col("dist").alias("next_dist"),
-            F.col("done").alias("next_done"),
+            "done",
         )
-        stepped = open_nodes.join(lookup, on="anc", how="inner").select(
-            "id",
-            F.col("next_anc").alias("anc"),
-            (F.col("dist") + F.col("next_dist")).alias("dist"),
-            F.col("next_done").alias("done"),
+        stepped = (
+            waiting.drop("done")
+            .join(pointers, "anc")
+            .select("id", F.col("next_anc").alias("anc"), (F.col("dist") + F.col("next_dist")).alias("dist"), "done")
+            .checkpoint()
         )
-        state = state.where("done").unionByName(stepped).checkpoint(eager=True)
-        now_resolved = state.where("done").count()
-        if now_resolved == resolved:
+        reached = stepped.where("done")
+        if reached.isEmpty():
             break
-        resolved = now_resolved
-    return state.select(
+        resolved, waiting = resolved.unionByName(reached), stepped.where("NOT done")
+    return resolved.unionByName(waiting).select(
         F.col("id").alias(id_col),
         F.when(F.col("done"), F.col("anc")).alias("top"),
         F.when(F.col("done"), F.col("dist")).cast("int").alias("depth"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staffwise.operators.grouping import join_to_keyed
+from staffwise.sources.catalog import stored
 
 
 def nth_distinct_rows(
@@ -29,22 +29,16 @@ def nth_distinct_rows(
     if n < 1:
         raise ValueError("n must be at least 1")
     base = rows.where(F.col(group).isNotNull() & F.col(value).isNotNull())
-    values = base.groupBy(group, value).agg(
-        F.min(id_col).alias("_min_id"), F.max(id_col).alias("_max_id"), F.count(F.lit(1)).alias("_rows")
+    values = stored(
+        base.groupBy(group, value).agg(F.min(id_col).alias("_min_id"), F.max(id_col).alias("_max_id")), "group-values"
     )
     sole = values.where(F.col("_min_id") == F.col("_max_id"))
     most_alone = sole.groupBy(group, "_min_id").count().agg(F.max("count")).first()[0]
     limit = n + int(most_alone or 0)
 
     order = Window.partitionBy(group).orderBy(F.col(value).desc())
-    top = (
-        values.withColumn("_rank", F.row_number().over(order))
-        .where(F.col("_rank") <= limit)
-    )
-    # A (group, value) pair held by very many rows is split across tasks.
-    candidates = join_to_keyed(base, top.select(group, value, "_rank", "_rows"), [group, value], "_rows").drop(
-        "_rows"
-    )
+    top = stored(values.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= limit), "top-values")
+    candidates = base.join(top.select(group, value, "_rank"), [group, value])
 
     # Values above a candidate's own that only the candidate's id holds.
     hidden = (

@@ -11,13 +11,14 @@ dimension filters, or is joined with adaptive skew splitting otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffwise.functions import contains_text, fold, full_name, is_blank
 from staffwise.functions.columns import wide_sum
-from staffwise.operators.grouping import group_stats, join_to_keyed, overall_sum_and_count
+from staffwise.operators.grouping import above_group_mean, group_stats, overall_sum_and_count
 from staffwise.operators.ordering import by_name, sorted_by
+from staffwise.plans.pay import salary_counts
 from staffwise.schema import columns
 
 
@@ -207,28 +208,23 @@ def count_above_region_average(
     mean, keeping - as an outer join from regions does - regions that have an
     empty branch (with 0 when nobody is above the mean).
 
-    Employees are mapped to regions through the pre-joined dimension chain;
-    each region's sum and count come from a per-department partial aggregate,
-    and the comparison runs against that small per-region table.
+    Employees are first counted per department and distinct salary, so only
+    those counts meet the dimension chain.
     """
-    dept_region = _region_of_department(departments, locations, countries, regions)
-    totals = _dept_totals(employees).select("department_id", "rows", "total", "n")
-    region_stats = (
-        dept_region.join(totals, "department_id")
-        .groupBy("region_id")
-        .agg(
-            F.sum("total").alias("region_total"),
-            F.sum("n").alias("region_n"),
-            F.sum("rows").alias("_region_rows"),
-        )
+    placed = salary_counts(employees).join(
+        _region_of_department(departments, locations, countries, regions), "department_id"
     )
-    placed = employees.select("department_id", "salary").join(dept_region, "department_id")
-    # A region can hold a large share of all employees: split it across tasks.
+    region = Window.partitionBy("region_id")
     above = (
-        join_to_keyed(placed, region_stats, "region_id", "_region_rows")
-        .where(F.col("salary") * F.col("region_n") > F.col("region_total"))
+        placed.groupBy("region_id", "region_name", "salary")
+        .agg(F.sum("rows").alias("rows"), F.sum("pay").alias("pay"))
+        .withColumns({
+            "group_sum": F.sum("pay").over(region),
+            "group_n": F.sum(F.when(F.col("salary").isNotNull(), F.col("rows"))).over(region),
+        })
+        .where(above_group_mean())
         .groupBy("region_id", "region_name")
-        .agg(F.count(F.lit(1)).alias("above"))
+        .agg(F.sum("rows").alias("above"))
     )
     empty = _regions_with_empty_branch(employees, departments, locations, countries, regions)
     return (

@@ -3,11 +3,10 @@
 A manager is the employees row whose ``employee_id`` equals another row's
 ``manager_id``.  These are self-joins of the fact table on that key.  A few
 managers (the president, department heads) have very many reports, so the
-join key is skewed on the reports' side.  When both sides are plain employee
-rows, Spark's adaptive execution splits those partitions; when one side is an
-aggregate (manager names, per-id counts), which adaptive execution cannot
-split, ``join_to_keyed`` spreads a hot id over hash buckets instead.  Where
-only counts per manager are needed, the reports are aggregated by
+join key is skewed on the reports' side.  Spark's adaptive execution splits
+those partitions when both sides are plain rows; an aggregate, such as manager
+names, is stored first, since it does not split a join fed by one.  Where only
+counts per manager are needed, the reports are aggregated by
 ``manager_id`` first, which collapses the hot ids map-side before any shuffle.
 """
 
@@ -19,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffwise.functions import full_name
-from staffwise.operators.grouping import join_to_keyed
 from staffwise.operators.hierarchy import chain_tops, subtree_spans
 from staffwise.operators.ordering import by_name, sorted_by
+from staffwise.sources.catalog import stored
 
 
 def _managers(employees: DataFrame, *extra: str) -> DataFrame:
@@ -97,27 +96,11 @@ def _manager_ids(employees: DataFrame) -> DataFrame:
     return employees.where(F.col("manager_id").isNotNull()).select(F.col("manager_id").alias("_mgr")).distinct()
 
 
-def _rows_per_id(employees: DataFrame) -> DataFrame:
-    """One row per employee id with the number of rows carrying it."""
-    return employees.groupBy("employee_id").agg(F.count(F.lit(1)).alias("_id_rows"))
-
-
-def _rows_whose_id(employees: DataFrame, ids: DataFrame) -> DataFrame:
-    """Employee rows whose id is in ``ids`` (one row per id with ``_id_rows``);
-    an id repeated on very many rows is split across tasks."""
-    return join_to_keyed(employees, ids, "employee_id", "_id_rows").drop("_id_rows")
-
-
 def employees_without_reports(employees: DataFrame, ordered: bool = False) -> DataFrame:
-    """Employees whose id is nobody's manager_id.
-
-    Ids are reduced to one row each and anti-joined with the distinct manager
-    ids (two aggregates); rows are then joined back to the remaining ids.
-    """
-    alone_ids = _rows_per_id(employees).join(
+    """Employees whose id is nobody's manager_id."""
+    alone = employees.where(F.col("employee_id").isNotNull()).join(
         _manager_ids(employees), F.col("employee_id") == F.col("_mgr"), "left_anti"
     )
-    alone = _rows_whose_id(employees, alone_ids)
     return by_name(alone, ordered).select(full_name().alias("employee_name"))
 
 
@@ -130,21 +113,12 @@ WHERE NOT EXISTS (SELECT 1 FROM employees r WHERE r.manager_id = e.employee_id)
 def employees_without_manager(employees: DataFrame) -> DataFrame:
     """Employees whose manager id matches no employee (NULL and 0 included).
 
-    The manager ids are first reduced to one row per value with its row count
-    and anti-joined with the known ids (two aggregates, no hot key left); rows
-    are then joined to the few orphan values, splitting a value shared by very
-    many rows (such as a 0 placeholder) across tasks.
+    Both sides come straight from the table, so adaptive execution can split a
+    value that very many rows share, such as 0 or NULL.
     """
-    cols = ["employee_id", "first_name", "last_name", "manager_id"]
-    ids = employees.select(F.col("employee_id").alias("manager_id")).distinct()
-    orphans = (
-        employees.where(F.col("manager_id").isNotNull())
-        .groupBy("manager_id")
-        .agg(F.count(F.lit(1)).alias("_refs"))
-        .join(ids, "manager_id", "left_anti")
-    )
-    dangling = join_to_keyed(employees.select(*cols), orphans, "manager_id", "_refs").select(*cols)
-    return dangling.unionByName(employees.where(F.col("manager_id").isNull()).select(*cols))
+    ids = employees.select(F.col("employee_id").alias("_id"))
+    rows = employees.select("employee_id", "first_name", "last_name", "manager_id")
+    return rows.join(ids, F.col("manager_id") == F.col("_id"), "left_anti")
 
 
 EMPLOYEES_WITHOUT_MANAGER_SQL = """
@@ -163,10 +137,8 @@ def managers_hired_after(
     must.
     """
     reference = employees.where(F.col("job_id") == job).select("hire_date").scalar()
-    manager_ids = _rows_per_id(employees).join(
-        _manager_ids(employees), F.col("employee_id") == F.col("_mgr"), "left_semi"
-    )
-    kept = _rows_whose_id(employees, manager_ids).where(F.datediff(F.col("hire_date"), reference) >= days)
+    managers = employees.join(_manager_ids(employees), F.col("employee_id") == F.col("_mgr"), "left_semi")
+    kept = managers.where(F.datediff(F.col("hire_date"), reference) >= days)
     return by_name(kept, ordered).select(full_name().alias("manager_name"))
 
 
@@ -185,12 +157,7 @@ def managers_with_reports(employees: DataFrame, min_reports: int = 5, ordered: b
         .agg(F.count(F.lit(1)).alias("report_count"))
         .where(F.col("report_count") >= min_reports)
     )
-    # One row per qualifying manager id with how many rows carry that id, so a
-    # manager id repeated on very many rows is split across tasks.
-    keyed = counts.join(_rows_per_id(employees), F.col("manager_id") == F.col("employee_id")).select(
-        F.col("manager_id").alias("m_id"), "report_count", "_id_rows"
-    )
-    joined = join_to_keyed(_managers(employees), keyed, "m_id", "_id_rows")
+    joined = _managers(employees).join(counts, F.col("m_id") == F.col("manager_id"))
     return sorted_by(joined, ordered, F.col("report_count").desc(), "m_id").select("manager_name", "report_count")
 
 
@@ -252,13 +219,12 @@ def name_lookup(employees: DataFrame, ordered: bool = False) -> DataFrame:
     names = employees.groupBy("employee_id").agg(
         F.min(full_name()).alias("_name"),
         (F.count_distinct(full_name()) + F.max(full_name().isNull().cast("int"))).alias("_names"),
-        F.count(F.lit(1)).alias("_id_rows"),
     )
     checked = F.when(
         F.col("_names") > 1,
         F.raise_error(F.concat(F.lit("more than one name for employee_id "), F.col("employee_id").cast("string"))),
     ).otherwise(F.col("_name"))
-    looked_up = _rows_whose_id(employees.select("employee_id"), names).select(
+    looked_up = employees.select("employee_id").join(names, "employee_id").select(
         checked.cast("string").alias("employee_name")
     )
     return sorted_by(looked_up, ordered, "employee_name")
@@ -293,17 +259,13 @@ def employee_directory(
         .join(regions.select("region_id", "region_name"), "region_id", "left")
         .select("department_id", "department_name", "city", "country_name", "region_name")
     )
-    # One row per referenced manager id: how many rows refer to it and its
-    # smallest full name.  A manager with very many reports is split across
-    # tasks when the rows are joined to it.
-    manager_names = employees.groupBy(F.col("employee_id").alias("manager_id")).agg(
-        F.min(full_name()).alias("manager_name")
-    )
-    references = (
-        employees.where(F.col("manager_id").isNotNull())
-        .groupBy("manager_id")
-        .agg(F.count(F.lit(1)).alias("_refs"))
-        .join(manager_names, "manager_id", "left")
+    # Stored, so that adaptive execution can split a manager with very many reports.
+    manager_names = stored(
+        _managers(employees)
+        .join(_manager_ids(employees), F.col("m_id") == F.col("_mgr"), "left_semi")
+        .groupBy(F.col("m_id").alias("manager_id"))
+        .agg(F.min("manager_name").alias("manager_name")),
+        "manager-names",
     )
     placed = (
         employees.select("employee_id", full_name().alias("employee_name"), "job_id", "department_id", "manager_id")
@@ -311,7 +273,7 @@ def employee_directory(
         .join(place, "department_id", "left")
     )
     return (
-        join_to_keyed(placed, references, "manager_id", "_refs", how="left")
+        placed.join(manager_names, "manager_id", "left")
         .select(
             "employee_id",
             "employee_name",

@@ -8,11 +8,9 @@ joined to departments.  The hot department (a large share of all rows) is
 thereby collapsed before any shuffle, and the join moves no employee rows.
 
 Reports that keep employee rows (comparisons with a department's mean or
-maximum) attach the department aggregate back to the rows.  That side has one
-row per department, so Spark broadcasts it when it is small; otherwise the
-join splits a department with very many rows into hash buckets itself
-(``operators.grouping.join_to_keyed``), since adaptive execution cannot split
-a join fed by an aggregation.
+maximum) attach the department aggregate back to the rows
+(``operators.grouping.attach_group_stats``).  Reports that only count such rows
+compare each department's distinct salaries instead.
 
 Names are grouped and compared ignoring case and trailing spaces
 (``lower(rtrim(name))``), and reported in that folded form.
@@ -20,7 +18,7 @@ Names are grouped and compared ignoring case and trailing spaces
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffwise.functions import contains_text, decimal_lit, fold, full_name, rounded_ratio, wide_sum
@@ -42,7 +40,7 @@ def _dept_totals(employees: DataFrame) -> DataFrame:
         employees,
         "department_id",
         rows=F.count(F.lit(1)),
-        total=F.sum("salary"),
+        total=wide_sum("salary"),
         n=F.count("salary"),
         low=F.min("salary"),
         high=F.max("salary"),
@@ -258,7 +256,7 @@ def large_payrolls(
     totals = _dept_totals(employees).where(F.col("total") > decimal_lit(threshold))
     joined = totals.join(departments.select("department_id", "department_name"), "department_id")
     return sorted_by(joined, ordered, F.col("total").desc(), "department_id").select(
-        "department_name", F.col("total").alias("total_salary")
+        "department_name", F.col("total").cast("decimal(18,2)").alias("total_salary")
     )
 
 
@@ -293,22 +291,39 @@ LIMIT 1
 """
 
 
-def _with_department_mean(employees: DataFrame) -> DataFrame:
-    return attach_group_stats(
-        employees, "department_id", group_sum=wide_sum("salary"), group_n=F.count("salary")
+def salary_counts(employees: DataFrame) -> DataFrame:
+    """Per non-NULL department_id and distinct salary (NULL included): ``rows``
+    that have it and their ``pay``."""
+    return (
+        employees.where(F.col("department_id").isNotNull())
+        .groupBy("department_id", "salary")
+        .agg(F.count(F.lit(1)).alias("rows"), wide_sum("salary").alias("pay"))
     )
 
 
+def _salaries_with_department_mean(employees: DataFrame) -> DataFrame:
+    """``salary_counts`` with the department's sum and count of salaries.
+
+    A department has at most as many rows here as there are different
+    salaries, however many people it employs, so a window can hold them.
+    """
+    department = Window.partitionBy("department_id")
+    return salary_counts(employees).withColumns({
+        "group_sum": F.sum("pay").over(department),
+        "group_n": F.sum(F.when(F.col("salary").isNotNull(), F.col("rows"))).over(department),
+    })
+
+
 def count_above_department_average(
     employees: DataFrame, departments: DataFrame, keep_empty: bool = False, ordered: bool = False
 ) -> DataFrame:
     """Per folded department name, how many employees earn strictly more than
     their own department's exact mean (departments by id)."""
     above = (
-        _with_department_mean(employees)
+        _salaries_with_department_mean(employees)
         .where(above_group_mean())
         .groupBy("department_id")
-        .agg(F.count(F.lit(1)).alias("above"))
+        .agg(F.sum("rows").alias("above"))
     )
     names = departments.select("department_id", fold("department_name").alias("department_name"))
     counted = (
@@ -422,11 +437,11 @@ def share_above_department_average(employees: DataFrame, min_share: str = "0.4")
     department's exact mean; the share is compared exactly and reported as a
     percentage rounded to 2 places."""
     stats = (
-        _with_department_mean(employees)
+        _salaries_with_department_mean(employees)
         .groupBy("department_id")
         .agg(
-            F.count_if(above_group_mean()).alias("employees_above_average"),
-            F.count(F.lit(1)).alias("total"),
+            F.coalesce(F.sum(F.when(above_group_mean(), F.col("rows"))), F.lit(0)).alias("employees_above_average"),
+            F.sum("rows").alias("total"),
         )
     )
     return stats.where(
@@ -488,7 +503,7 @@ def department_pay_summary(employees: DataFrame, departments: DataFrame) -> Data
         "department_id",
         "department_name",
         F.coalesce("rows", F.lit(0)).cast("bigint").alias("employee_count"),
-        F.coalesce("total", F.lit(0).cast("decimal(18,2)")).alias("total_salary"),
+        F.coalesce("total", F.lit(0)).cast("decimal(18,2)").alias("total_salary"),
         rounded_ratio("total", "n").alias("average_salary"),
         F.col("low").alias("min_salary"),
         F.col("high").alias("max_salary"),

@@ -202,52 +202,32 @@ def test_spread_join_splits_a_hot_key_across_tasks(spark):
 def test_attach_group_stats_splits_a_hot_group(spark):
     from staffwise.operators.grouping import attach_group_stats
 
-    # One group holds two thirds of the rows; with a small budget it is split.
-    rows = [(i, 7 if i % 3 else i % 50, i % 97) for i in range(3000)]
-    df = spark.createDataFrame(rows, "row_id int, g int, v int")
-    out = attach_group_stats(df, "g", rows_per_task=100, top=F.max("v"), cnt=F.count("v"))
-    got = sorted((r.row_id, r.top, r.cnt) for r in out.collect())
-    want = []
-    for rid, g, v in rows:
-        members = [x[2] for x in rows if x[1] == g]
-        want.append((rid, max(members), len(members)))
-    assert got == sorted(want)
-    # These rows are tiny in bytes; at scale each bucket holds rows_per_task
-    # rows and is large, so here adaptive merging of small partitions is off.
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        hot_tasks = (
-            out.where(F.col("g") == 7).groupBy(F.spark_partition_id().alias("p")).count().collect()
-        )
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert len(hot_tasks) > 1
-    assert max(r["count"] for r in hot_tasks) < 0.5 * 2000
-
-
-def test_join_to_keyed_left_join_with_hot_and_null_keys(spark):
-    from staffwise.operators.grouping import join_to_keyed
-
-    rows = [(i, None if i % 7 == 0 else (1 if i % 2 else i % 40)) for i in range(2000)]
-    df = spark.createDataFrame(rows, "row_id int, k int")
-    counts = {}
-    for _, k in rows:
-        if k is not None:
-            counts[k] = counts.get(k, 0) + 1
-    # Only even keys have a lookup row; key 1 is hot.
-    keyed = spark.createDataFrame(
-        [(k, f"name{k}", c) for k, c in counts.items() if k % 2 == 0 or k == 1], "k int, label string, n long"
+    # One group holds two thirds of the rows; limits are low enough for these few rows.
+    df = spark.range(60_000).select(
+        "id", F.when(F.col("id") % 3 > 0, 7).otherwise(F.col("id") % 5000).alias("g"), (F.col("id") % 97).alias("v")
     )
-    out = join_to_keyed(df, keyed, "k", "n", rows_per_task=50, how="left")
-    got = sorted((r.row_id, r.label) for r in out.collect())
-    want = sorted((rid, None if k is None or not (k % 2 == 0 or k == 1) else f"name{k}") for rid, k in rows)
-    assert got == want
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {key: spark.conf.get(key, None) for key in limits}
+    for key, value in limits.items():
+        spark.conf.set(key, value)
     try:
-        spread = out.where(F.col("k").isNull() | (F.col("k") == 1)).groupBy(F.spark_partition_id()).count().collect()
+        out = attach_group_stats(df, "g", top=F.max("v"), cnt=F.count("v"))
+        got = {(r.g, r.top, r.cnt) for r in out.collect()}
+        plan = out._jdf.queryExecution().executedPlan().toString()
     finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert len(spread) > 1
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    members = {}
+    for i in range(60_000):
+        members.setdefault(7 if i % 3 else i % 5000, []).append(i % 97)
+    assert got == {(g, max(vs), len(vs)) for g, vs in members.items()}
+    assert "skew=true" in plan
 
 
 def test_chain_tops_deep_chain_and_long_cycle(spark):
