@@ -391,6 +391,10 @@ def job_history_tenure(spark: SparkSession, path: str) -> DataFrame:
     return loading.job_history_tenure(read_table(spark, path, "job_history"))
 
 
+def job_history_overlaps(spark: SparkSession, path: str) -> DataFrame:
+    return loading.job_history_overlaps(read_table(spark, path, "job_history"), _employees(spark, path))
+
+
 def headcount_stream(spark: SparkSession, path: str) -> DataFrame:
     """Stream ``employees.parquet`` of the folder into a running headcount table.
 

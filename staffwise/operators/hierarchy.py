@@ -72,53 +72,44 @@ def subtree_spans(parents: DataFrame, id_col: str = "id", parent_col: str = "par
 
     Chains are resolved first (``chain_tops``); nodes in or leading into a
     cycle are left out, and no resolved node can have such a descendant.
-    Totals then accumulate bottom-up one depth level at a time: the children
-    at depth d, already carrying their own totals, are aggregated by parent
-    (a partial aggregation, so a manager with very many reports is summed
-    map-side), which gives the totals of the nodes at depth d - 1.  There is
-    one small job per level of the deepest chain; each level's totals are
-    checkpointed so the plan stays short.
+    Totals then grow by doubling: once every node knows its descendants less
+    than s levels below, each node hands its own total, plus itself, to its
+    ancestor s levels up, which then knows those less than 2s levels below.  A
+    hierarchy of d levels takes about log2(d) rounds.  Only nodes that still
+    have an ancestor that far up take part, and totals are kept for nodes with
+    children only.
 
     Returns ``id_col``, ``direct`` (bigint), ``total`` (bigint) and ``levels`` (int).
     """
-    spark = parents.sparkSession
-    checkpoint_root(spark)
     tops = chain_tops(parents, id_col=id_col, parent_col=parent_col)
-    nodes = (
-        tops.where(F.col("top").isNotNull())
-        .join(parents.select(F.col(id_col), F.col(parent_col).alias("_parent")), id_col)
-        .select(F.col(id_col).alias("id"), "_parent", "depth")
-        .where(F.col("depth") > 0)
-        .checkpoint(eager=True)
+    pointers = (
+        tops.where("top IS NOT NULL AND depth > 0")
+        .join(parents.select(id_col, parent_col), id_col)
+        .select(F.col(id_col).alias("id"), F.col(parent_col).alias("above"))
+        .checkpoint()
+    )
+    one = F.count(F.lit(1))
+    spans = (
+        pointers.groupBy(F.col("above").alias("id"))
+        .agg(one.alias("direct"), one.alias("total"), F.lit(1).alias("levels"))
+        .checkpoint()
     )
-    deepest = nodes.agg(F.max("depth")).first()[0]
-    if deepest is None:
-        return spark.createDataFrame(
-            [], f"{id_col} {parents.schema[id_col].dataType.simpleString()}, direct bigint, total bigint, levels int"
+    step = 1
+    while True:
+        further = pointers.select(F.col("id").alias("above"), F.col("above").alias("next"))
+        pointers = pointers.join(further, "above").select("id", F.col("next").alias("above")).checkpoint()
+        step *= 2
+        if pointers.isEmpty():
+            return spans.withColumnRenamed("id", id_col)
+        handed = pointers.join(spans, "id", "left").select(
+            F.col("above").alias("id"),
+            F.lit(0).cast("bigint").alias("direct"),
+            (F.coalesce("total", F.lit(0)) + 1).alias("total"),
+            (F.coalesce("levels", F.lit(0)) + step).alias("levels"),
         )
-    carried = None
-    spans = []
-    for depth in range(deepest, 0, -1):
-        level = nodes.where(F.col("depth") == depth).select("id", "_parent")
-        if carried is None:
-            below = level.select("_parent", F.lit(0).cast("bigint").alias("_total"), F.lit(0).alias("_levels"))
-        else:
-            below = level.join(carried, "id", "left").select(
-                "_parent",
-                F.coalesce("total", F.lit(0).cast("bigint")).alias("_total"),
-                F.coalesce("levels", F.lit(0)).alias("_levels"),
-            )
-        carried = (
-            below.groupBy(F.col("_parent").alias("id"))
-            .agg(
-                F.count(F.lit(1)).alias("direct"),
-                F.sum(F.col("_total") + 1).cast("bigint").alias("total"),
-                (F.max("_levels") + 1).cast("int").alias("levels"),
-            )
-            .checkpoint(eager=True)
+        spans = (
+            spans.unionByName(handed)
+            .groupBy("id")
+            .agg(F.max("direct").alias("direct"), F.sum("total").alias("total"), F.max("levels").alias("levels"))
+            .checkpoint()
         )
-        spans.append(carried)
-    out = spans[0]
-    for part in spans[1:]:
-        out = out.unionByName(part)
-    return out.select(F.col("id").alias(id_col), "direct", "total", "levels")

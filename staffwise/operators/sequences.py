@@ -2,60 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffwise.operators.pairs import spread_join
 
 
-def _shift(days: DataFrame, n: int) -> DataFrame:
-    return days.select(F.date_add(F.col("_d"), n).alias("_d"))
-
-
-def _both(a: DataFrame, b: DataFrame) -> DataFrame:
-    return a.join(b, "_d", "left_semi")
-
-
 def days_in_runs(days: DataFrame, day_col: str, min_len: int) -> DataFrame:
     """The distinct days of ``days`` that lie in a run of at least ``min_len``
     consecutive calendar days, all present (month and year ends do not break
     a run).
 
-    A day lies in such a run exactly when some window of ``min_len``
-    consecutive present days contains it.  Both steps use only equi-joins on
-    shifted dates, with no ordering of all days in one task:
-
-    * starts of windows of length L: ``W(a + b) = W(a) ∩ (W(b) - a)``, built
-      from power-of-two lengths by doubling, so about 2·log2(min_len) semi-joins;
-    * days covered by ``[s, s + L)`` for a start s: covering ``[s, s + m)``
-      doubles the same way, and ``[s, s + L)`` is the union of ``[s, s + m)``
-      and ``[s + L - m, s + L)`` for the largest power of two m <= L.
+    Numbered in order, the days of one run all lie equally far from their
+    number, so that distance names the run.  One task numbers the days: they are
+    distinct, so the calendar bounds them (some 15,000 in 40 years), whatever
+    the number of rows.
     """
     if min_len < 1:
         raise ValueError("min_len must be at least 1")
-    present = days.where(F.col(day_col).isNotNull()).select(F.col(day_col).alias("_d")).distinct()
-
-    # Window starts for power-of-two lengths: W(2p) = W(p) ∩ (W(p) - p).
-    powers = {1: present}
-    p = 1
-    while 2 * p <= min_len:
-        powers[2 * p] = _both(powers[p], _shift(powers[p], -p))
-        p *= 2
-    starts, length = None, 0
-    for size in sorted(powers, reverse=True):
-        if length + size <= min_len:
-            part = powers[size] if starts is None else _shift(powers[size], -length)
-            starts = part if starts is None else _both(starts, part)
-            length += size
-
-    # Days covered by [s, s + min_len): double coverage up to m, then one overlap.
-    covered, width = starts, 1
-    while 2 * width <= min_len:
-        covered = covered.unionByName(_shift(covered, width)).distinct()
-        width *= 2
-    if width < min_len:
-        covered = covered.unionByName(_shift(covered, min_len - width)).distinct()
-    return covered.select(F.col("_d").alias(day_col))
+    day = F.col(day_col)
+    present = days.where(day.isNotNull()).select(day).distinct()
+    run = F.date_sub(day, F.row_number().over(Window.orderBy(day)))
+    length = F.count(F.lit(1)).over(Window.partitionBy("_run"))
+    return present.withColumn("_run", run).withColumn("_length", length).where(F.col("_length") >= min_len).select(day)
 
 
 def offset_date_join(

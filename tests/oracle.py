@@ -9,6 +9,7 @@ import math
 import os
 
 import duckdb
+import pytest
 
 TABLES = (
     "regions", "countries", "locations", "departments", "jobs", "employees", "job_history", "events",
@@ -56,3 +57,25 @@ def canon_rows(rows) -> list[tuple]:
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in df.collect()]
+
+
+#: What a job says where its reference SQL fails too: a one-row lookup that finds several rows.
+SEVERAL_ROWS = {
+    "managers_hired_after": "SCALAR_SUBQUERY_TOO_MANY_ROWS",
+    "name_lookup": "more than one name for employee_id",
+}
+
+
+def check_job(spark, job, name: str, sql: str, base: str) -> None:
+    """``job`` returns the columns and rows of ``sql``, or both fail for the reason given above."""
+    try:
+        ref_names, ref_rows = duck_rows(sql, base)
+    except duckdb.Error as error:
+        assert "More than one row" in str(error)
+        with pytest.raises(Exception, match=SEVERAL_ROWS[name]):
+            spark_rows(job(spark, base))
+        return
+    names, rows = spark_rows(job(spark, base))
+    assert names == ref_names
+    assert len(rows) == len(ref_rows)
+    assert canon_rows(rows) == canon_rows(ref_rows)

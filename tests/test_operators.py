@@ -265,3 +265,43 @@ def test_subtree_spans_matches_brute_force(spark):
         if below:
             want[m] = (sum(1 for _, s in below if s == 1), len(below), max(s for _, s in below))
     assert got == want
+
+
+def test_table_reads_do_not_grow_with_the_length_of_a_run(spark, tmp_path):
+    spark.createDataFrame([(dt.date(2020, 1, 1),)], "day date").write.parquet(f"{tmp_path}/days")
+    days = spark.read.parquet(f"{tmp_path}/days")
+    for length in (3, 30):
+        plan = days_in_runs(days, "day", length)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("FileScan") == 1
+
+
+def test_subtree_spans_of_a_deep_chain(spark):
+    from staffwise.operators.hierarchy import subtree_spans
+
+    depth = 100
+    df = spark.createDataFrame([(i, i - 1) for i in range(1, depth + 1)], "id long, parent long")
+    got = {r.id: (r.direct, r.total, r.levels) for r in subtree_spans(df).collect()}
+    assert got == {i: (1, depth - i, depth - i) for i in range(1, depth)}
+
+
+def test_job_history_overlaps_touching_nested_and_repeated(spark):
+    from staffwise.plans.loading import job_history_overlaps
+
+    periods = [
+        (1, "2001-01-01", "2001-01-31"), (1, "2001-01-31", "2001-02-28"),  # one shared day
+        (2, "2001-01-01", "2001-01-31"), (2, "2001-02-01", "2001-02-28"),  # next day: no overlap
+        (3, "2001-01-01", "2001-12-31"), (3, "2001-02-01", "2001-02-02"), (3, "2001-06-01", "2001-06-02"),  # nested
+        (4, "2001-01-01", "2001-01-31"), (4, "2001-01-01", " 2001-01-31"),  # one job, written twice
+        (5, "2001-01-01", "2001-01-31"),  # holds the hire date
+        (0, "2001-01-01", "2001-01-31"), (0, "2001-01-02", "2001-01-31"),
+    ]
+    history = spark.createDataFrame(
+        [(*p, "IT", 60) for p in periods],
+        "employee_id long, start_date string, end_date string, job_id string, department_id long",
+    )
+    staff = spark.createDataFrame(
+        [(5, dt.date(2001, 1, 31)), (5, dt.date(2001, 1, 30)), (2, dt.date(2002, 1, 1)), (4, None)],
+        "employee_id long, hire_date date",
+    )
+    got = sorted(tuple(r) for r in job_history_overlaps(history, staff).collect())
+    assert got == [(1, 2, 0), (3, 3, 0), (5, 0, 1)]

@@ -1,11 +1,12 @@
 """Results that a session time zone, a very large total or a lost table must not change."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
+from staffwise.functions.columns import wide_sum
 from staffwise.plans import events, people
 from staffwise.streaming.headcount import headcount_stream
 
@@ -33,9 +34,13 @@ def test_tenure_where_midnight_did_not_exist(spark, zone):
     assert people.average_tenure_months(hires, as_of="2026-01-01").first()[0] == 363
 
 
-def test_mean_of_a_total_above_ten_to_the_sixteenth(spark):
-    rows = spark.range(11_000_000_000).select(F.lit(Decimal("999999.99")).cast("decimal(8,2)").alias("salary"))
-    assert people.average_salary(rows).first()[0] == Decimal("999999.99")
+def test_totals_have_room_above_ten_to_the_sixteenth(spark):
+    # It takes billions of salaries to reach such a total, so the width of the sum is read from the plan.
+    rows = spark.createDataFrame([(Decimal("999999.99"),)], "salary decimal(8,2)")
+    mean = people.average_salary(rows)
+    assert mean.first()[0] == Decimal("999999.99")
+    assert re.search(r"sum\(cast\(salary#\d+ as decimal\(18,2\)\)\)", mean._jdf.queryExecution().analyzed().toString())
+    assert rows.agg(wide_sum("salary")).schema[0].dataType.precision == 28
 
 
 def test_headcount_after_its_table_was_dropped(spark, tmp_path):
