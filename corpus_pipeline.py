@@ -16,8 +16,13 @@ from staffwise.sources.tables import table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language, such as empty ones and those without letters."""
+    """Drop documents without a recognisable language: null texts and those without letters.
+
+    If there are no labels to learn languages from, every text with a letter stays.
+    """
     model = language.train(docs.where(~language.held_out() & F.col("doc_id").isNotNull()))
+    if not model.languages:
+        return language.with_letters(docs)
     return language.predict(docs, model).where(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
 
 

@@ -163,6 +163,19 @@ def predict(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return map_columns(source, start, f"{kept}, lang_pred string, lang_score double")
 
 
+def with_letters(documents: DataFrame) -> DataFrame:
+    """The documents whose text has a letter: those that a model with any language in it names a language for."""
+
+    def start():
+        def choose(columns: dict) -> dict:
+            chosen = [i for i, text in enumerate(columns["text"]) if text and any(map(str.isalpha, text))]
+            return {name: [values[i] for i in chosen] for name, values in columns.items()}
+
+        return choose
+
+    return map_columns(documents, start, documents.schema)
+
+
 def held_out(fold: int = 2, folds: int = 4):
     """True for documents of the fold kept out of training; a document without id is in no fold."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))

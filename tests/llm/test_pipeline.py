@@ -1,6 +1,10 @@
 """The corpus pipeline from documents to token files."""
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from staffwise.llm import language
 
 
 def test_each_stage_hands_on_documents(spark, odd_documents, tmp_path):
@@ -17,3 +21,15 @@ def test_each_stage_hands_on_documents(spark, odd_documents, tmp_path):
     assert odd_documents.count() > counts[0] > counts[1] > counts[2] > 0
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.count() == counts[3]
+
+
+@pytest.mark.parametrize("labelled", [lambda: F.lit(False), language.held_out], ids=["nowhere", "held-out fold"])
+def test_texts_stay_when_no_language_can_be_learned(spark, odd_documents, no_benchmark, tmp_path, labelled):
+    docs = odd_documents.withColumn("lang", F.when(labelled(), "en"))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    no_benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path))
+    with_letter = [r for r in docs.collect() if any(map(str.isalpha, r.text or ""))]
+    assert kept.schema == docs.schema and len(with_letter) < docs.count()
+    assert sorted(kept.collect(), key=repr) == sorted(with_letter, key=repr)
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() > 0
