@@ -139,7 +139,8 @@ class Encoder(dict):
     Encodes each distinct piece of text once and remembers its ids, which
     together are those of the text encoded at once.  A plain word is one input
     of the library's merge model; other pieces go through its whole encoder.
-    Names of special tokens that a text contains are ordinary text.
+    A text that contains an added token, such as ``<|endoftext|>``, is encoded
+    at once, as such tokens are found before a text is split into pieces.
     """
 
     def __init__(self, path: str):
@@ -148,7 +149,7 @@ class Encoder(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.merge = self.tokenizer.model.tokenize
 
     def __missing__(self, piece: str) -> bytes:
@@ -162,6 +163,8 @@ class Encoder(dict):
     def encode(self, text: str | None) -> np.ndarray:
         if len(self) > REMEMBERED_PIECES:
             self.clear()
+        if text and any(token in text for token in self.added):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
         return np.frombuffer(b"".join(map(self.__getitem__, _PIECE.findall(text or ""))), "<u4")
 
 

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from staffwise.llm import mixing, sharding, simhash, token_files
 from staffwise.llm.storage import shared_folder
@@ -100,10 +101,11 @@ def test_boundaries_are_found_again():
 
 
 def test_pieces_encode_like_whole_texts(odd_texts):
-    encoder = token_files.Encoder(VOCABULARY)
-    texts = [*odd_texts, "a  b  c d \x1c e!\x1c  f\t\tg ", "\n\n x's  don't\r\n", "end <|endoftext|> here", "\x85 　a", "a ​b﻿ c"]
+    encoder, plain = token_files.Encoder(VOCABULARY), Tokenizer.from_file(VOCABULARY)
+    texts = [*odd_texts, "a  b  c d \x1c e!\x1c  f\t\tg ", "\n\n x's  don't\r\n", "end <|endoftext|> here", "<|endoftext|>", "a<|endoftext|><|endoftext|>  b <|endoftext", "\x85 　a", "a ​b﻿ c"]
     for text in texts:
-        assert encoder.encode(text).tolist() == encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
+        assert encoder.encode(text).tolist() == plain.encode(text or "", add_special_tokens=False).ids
+    assert encoder.encode("end <|endoftext|> here").tolist() == [437, 220, 50256, 994]
 
 
 def test_token_files_hold_all_documents_in_order(spark, odd_documents, monkeypatch):
