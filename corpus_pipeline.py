@@ -14,6 +14,10 @@ from staffwise.llm.jobs import default_vocabulary
 from staffwise.llm.storage import stored
 from staffwise.sources.tables import table_path
 
+#: Share of a benchmark item's ten-word shingles that make a copy when they stand within one passage of the item's size.
+#: Copies with some changed words still hold it; a long item's single common phrase does not.
+COPIED_SHARE = 0.2
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a recognisable language: null texts and those without letters.
@@ -32,10 +36,18 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
+    """Drop documents that hold a copy of a benchmark item, or of a good part of it (``COPIED_SHARE``).
+
+    An item shorter than a shingle may be an everyday phrase.  It counts only
+    where benchmark text runs on for a shingle's length, as in a list of such
+    items, or makes up half of the document.
+    """
     benchmark = spark.read.parquet(table_path(sf_dir, "benchmark"))
-    found = decontamination.find_contamination(docs, benchmark)
-    return found.where(F.size("shared_items") == 0).select(*docs.columns)
+    found = decontamination.find_contamination(docs, benchmark, containment=COPIED_SHARE)
+    longest = F.array_max(F.transform("shared_spans", lambda s: s["end"] - s["start"]))
+    covered = F.aggregate("shared_spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    copied = (F.size("shared_items") > 0) & ((longest >= decontamination.SHINGLE_WORDS) | (2 * covered >= F.col("shared_n_words")))
+    return found.where(~copied).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,8 +16,7 @@ size, each scanned against all documents, so it may be of any size.
 from __future__ import annotations
 
 import math
-from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -89,12 +88,18 @@ class ShingleIndex:
 
     def _dense(self, number: int, places: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
         """Places inside some item-sized window with enough different shingles."""
-        starts, kept = [p[0] for p in places], set()
-        for i, (begin, _, length) in enumerate(places):
-            inside = range(i, bisect_left(starts, begin + self.n_words[number] - length + 1))
-            if len({places[k][1] for k in inside}) >= self.need[number]:
-                kept.update(inside)
-        return [places[i] for i in sorted(kept)]
+        inside, end, kept, n_kept = Counter(), 0, [], 0
+        for i, (begin, shingle, length) in enumerate(places):
+            while end < len(places) and places[end][0] + length <= begin + self.n_words[number]:
+                inside[places[end][1]] += 1
+                end += 1
+            if len(inside) >= self.need[number]:
+                kept += places[max(i, n_kept) : end]
+                n_kept = end
+            inside[shingle] -= 1
+            if not inside[shingle]:
+                del inside[shingle]
+        return kept
 
 
 def find_contamination(

@@ -33,3 +33,16 @@ def test_texts_stay_when_no_language_can_be_learned(spark, odd_documents, no_ben
     assert kept.schema == docs.schema and len(with_letter) < docs.count()
     assert sorted(kept.collect(), key=repr) == sorted(with_letter, key=repr)
     assert corpus_pipeline.run(spark, str(tmp_path)).count() > 0
+
+
+def test_only_copies_of_benchmark_items_are_dropped(spark, tmp_path):
+    item, other = [f"w{i}" for i in range(100)], [f"x{i}" for i in range(60)]
+    changed = [*item[:30], "new", *item[31:60], "new", *item[61:]]
+    texts = {
+        "copy": other + item, "changed copy": other + changed, "short item alone": ["so", "it", "goes"], "list of short items": other + ["so", "it", "goes", "who", "is", "it"] * 2,
+        "one phrase": other + item[40:50] + other, "short item": other + ["so", "it", "goes"], "nothing": other, "no words": [],
+    }
+    spark.createDataFrame([(1, " ".join(item)), (2, "So it goes."), (3, "Who is it?")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(name, " ".join(words)) for name, words in texts.items()], "source string, text string")
+    kept = corpus_pipeline.drop_benchmark_copies(spark, docs, str(tmp_path))
+    assert {r.source for r in kept.collect()} == {"one phrase", "short item", "nothing", "no words"}

@@ -1,6 +1,7 @@
 """License scan and benchmark decontamination against plain searches of every place."""
 
 import hashlib
+import random
 import re
 
 import pytest
@@ -98,6 +99,17 @@ def test_containment_asks_for_enough_shingles_in_one_window(spark):
     assert {r.doc_id: len(r.shared_items) for r in found.collect()} == {1: 1, 2: 1, 3: 0}
 
 
+def test_dense_places_match_a_search_of_every_window():
+    rng = random.Random(6)
+    for _ in range(300):
+        item = [b"%d" % i for i in range(rng.randint(10, 40))]
+        index = decontamination.ShingleIndex({"1": [item]}, {}, 10, rng.random())
+        places = sorted((rng.randrange(120), rng.randrange(len(item) - 9), 10) for _ in range(rng.randint(0, 60)))
+        windows = [[p for p in places if begin <= p[0] <= begin + len(item) - 10] for begin in range(120)]
+        dense = {p for w in windows if len({p[1] for p in w}) >= index.need[0] for p in w}
+        assert index._dense(0, places) == [p for p in places if p in dense]
+
+
 def test_odd_and_empty_tables(odd_documents, no_documents, no_benchmark):
     assert licenses.license_scan(odd_documents).count() == odd_documents.count()
     assert licenses.license_scan(no_documents).count() == 0
