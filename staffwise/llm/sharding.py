@@ -3,9 +3,10 @@
 Records are ordered by the hash of their text, so equal texts lie together.
 Keys are sampled with a chance in proportion to the record's size; quantiles
 of the sample split the order into many ranges of about equal size.  The
-ranges are then measured exactly.  An overfull one (many copies of one text, or
-a very common size of record) is subdivided by doc_id.  Finally, running sums
-over the ranges put each into the shard that its middle falls in.
+ranges are then measured exactly.  In an overfull one, each text with many
+copies becomes a part of its own, which only a text too large for one part
+shares out by doc_id; the other texts are divided by their hash.  Finally,
+running sums over the parts put each into the shard that its middle falls in.
 
 Only DataFrame functions are used; no step gathers a shard in one task.
 """
@@ -23,7 +24,7 @@ from staffwise.llm.storage import stored
 SHARDS = 16
 RANGES_PER_SHARD = 64
 SAMPLES_PER_RANGE = 32
-#: Rows numbered in one group; a range with more is subdivided.
+#: Rows numbered in one group; a range or text with more is subdivided.
 RANGE_ROWS = 1_000_000
 
 
@@ -49,23 +50,41 @@ def _range_of(key: Column, splitters: list[int]) -> Column:
     return group * width + below(F.get(F.array(*[longs(g) for g in groups]), group))
 
 
+def _parts(size: Column, n: Column, share: float) -> Column:
+    """Into how many parts ``n`` rows of ``size`` bytes go."""
+    return F.greatest(F.when(size <= 4 * share, F.lit(1)).otherwise(F.ceil(size / share)), F.ceil(n / RANGE_ROWS))
+
+
+def _divided(ranged: DataFrame, share: float, seed: int) -> DataFrame:
+    """``ranged`` plus ``_part``: equal texts share one unless they are too large themselves."""
+    totals = F.sum("size").alias("bytes"), F.count("*").alias("n")
+    measured = stored(ranged.groupBy("_range").agg(*totals), "ranges")
+    overfull = measured.where(_parts(F.col("bytes"), F.col("n"), share) > 1)
+    texts = ranged.join(F.broadcast(overfull.select("_range")), "_range", "left_semi").groupBy("_range", "_key").agg(*totals)
+    large = stored(texts.where((F.col("bytes") > share) | (F.col("n") > RANGE_ROWS)), "large-texts")
+    taken = large.groupBy("_range").agg(F.sum("bytes").alias("taken_bytes"), F.sum("n").alias("taken_n"))
+    left = [F.col(c) - F.coalesce(f"taken_{c}", F.lit(0)) for c in ("bytes", "n")]
+    others = overfull.join(taken, "_range", "left").select("_range", F.greatest(_parts(*left, share), F.lit(1)).alias("_others"))
+    copies = large.select("_key", _parts(F.col("bytes"), F.col("n"), share).alias("_copies"))
+    own = F.xxhash64("_key", F.pmod("_tie", "_copies"))
+    shared = F.pmod(F.xxhash64(F.lit(seed), "_key"), F.coalesce("_others", F.lit(1)))
+    joined = ranged.join(F.broadcast(copies), "_key", "left").join(F.broadcast(others), "_range", "left")
+    return joined.withColumn("_part", F.when(F.col("_copies").isNull(), shared).otherwise(own)).drop("_copies", "_others")
+
+
 def add_shard(documents: DataFrame, shards: int = SHARDS, seed: int = 42) -> DataFrame:
     """``documents`` (doc_id, text_hash, size, ...) plus ``shard`` and ``slot``, the record's number in its shard.
 
-    Slots have no gaps.  Equal texts share a shard unless their range is
-    overfull.  Rows equal in id and text are interchangeable.  Existing columns
-    with the names of added ones are replaced.
+    Slots have no gaps.  Equal texts share a shard unless they are too large
+    for one part of it.  Rows equal in id and text are interchangeable.
+    Existing columns with the names of added ones are replaced.
     """
     source = documents.drop("shard", "slot")
     rows = source.withColumns({"_key": F.col("text_hash"), "_tie": F.xxhash64(F.lit(seed), "doc_id")})
     total = rows.agg(F.sum("size")).first()[0] or 0
     n_ranges = shards * RANGES_PER_SHARD
     ranged = rows.withColumn("_range", _range_of(F.col("_key"), _splitters(rows, total, n_ranges, seed)))
-    measured = ranged.groupBy("_range").agg(F.sum("size").alias("bytes"), F.count("*").alias("n"))
-    share = max(1.0, total / n_ranges)
-    parts = F.when(F.col("bytes") <= 4 * share, F.lit(1)).otherwise(F.ceil(F.col("bytes") / share))
-    divided = measured.select("_range", F.greatest(parts, F.ceil(F.col("n") / RANGE_ROWS)).alias("_parts"))
-    parted = ranged.join(divided, "_range").withColumn("_part", F.pmod("_tie", "_parts")).drop("_parts")
+    parted = _divided(ranged, max(1.0, total / n_ranges), seed)
     sizes = stored(parted.groupBy("_range", "_part").agg(F.sum("size").alias("bytes"), F.count("*").alias("n")), "range-sizes")
     order = Window.orderBy("_range", "_part").rowsBetween(Window.unboundedPreceding, -1)
     middle = F.coalesce(F.sum("bytes").over(order), F.lit(0)) + F.col("bytes") / 2

@@ -83,6 +83,17 @@ def test_shards_hold_nearly_equal_bytes(spark):
     assert all(len(s) == 1 for text, s in shards.items() if text != "copy" * 30)
 
 
+def test_small_groups_of_copies_beside_a_common_text_stay_together(spark):
+    texts = ["common" * 20] * 8000 + [f"{i} " * 30 for i in range(4000) for _ in range(5)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    shards, size = defaultdict(set), Counter()
+    for r in sharding.sharding_report(rows).collect():
+        shards[texts[r.doc_id]].add(r.shard)
+        size[r.shard] += r.size
+    assert [text[:6] for text, found in shards.items() if len(found) > 1] == ["common"]
+    assert len(size) == 16 and max(size.values()) < 1.1 * min(size.values())
+
+
 def test_shards_of_odd_and_empty_tables(odd_documents, no_documents):
     report = sharding.sharding_report(odd_documents)
     assert report.count() == odd_documents.count() and report.where("slot IS NULL OR shard NOT BETWEEN 0 AND 15").count() == 0
