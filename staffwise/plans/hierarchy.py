@@ -97,10 +97,8 @@ def _manager_ids(employees: DataFrame) -> DataFrame:
 
 
 def employees_without_reports(employees: DataFrame, ordered: bool = False) -> DataFrame:
-    """Employees whose id is nobody's manager_id."""
-    alone = employees.where(F.col("employee_id").isNotNull()).join(
-        _manager_ids(employees), F.col("employee_id") == F.col("_mgr"), "left_anti"
-    )
+    """Employees whose id is nobody's manager_id; a row without id is nobody's manager either."""
+    alone = employees.join(_manager_ids(employees), F.col("employee_id") == F.col("_mgr"), "left_anti")
     return by_name(alone, ordered).select(full_name().alias("employee_name"))
 
 

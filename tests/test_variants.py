@@ -127,3 +127,10 @@ def test_hires_per_department_manager_other_period(edge):
                 )
     want = _bag((min(names), counts[mid]) for mid, names in managers.items())
     assert got == want
+
+
+def test_employees_without_id_have_no_reports(spark):
+    rows = [(1, "Ann", "Boss", None), (2, "Bob", "Report", 1), (None, "Cal", "Noid", 1)]
+    employees = spark.createDataFrame(rows, "employee_id long, first_name string, last_name string, manager_id long")
+    found = hierarchy.employees_without_reports(employees).collect()
+    assert sorted(r.employee_name for r in found) == ["Noid, Cal", "Report, Bob"]
