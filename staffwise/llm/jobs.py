@@ -6,10 +6,25 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staffwise.llm import decontamination, language, licenses, mixing, quality, sharding, simhash, suffixes, token_files, toxicity
+from staffwise.llm import (
+    alignment,
+    collocations,
+    decontamination,
+    identifiers,
+    language,
+    licenses,
+    mixing,
+    quality,
+    sharding,
+    simhash,
+    suffixes,
+    token_files,
+    toxicity,
+)
 from staffwise.sources.tables import table_path
 
 VOCABULARY = "byte_bpe_50k.json"
+PIECES = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -21,6 +36,11 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+def default_pieces() -> str:
+    """The sentence piece model in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], PIECES)
+
+
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Licenses that each document names or quotes."""
     return licenses.license_scan(_table(spark, folder, "documents"))
@@ -69,3 +89,18 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Shard and slot of each document."""
     return sharding.sharding_report(_table(spark, folder, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words go together most."""
+    return collocations.collocations(_table(spark, folder, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document."""
+    return alignment.alignment_report(_table(spark, folder, "documents"), default_vocabulary(), default_pieces())
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds mail and network addresses, card and phone numbers."""
+    return identifiers.personal_data_report(_table(spark, folder, "documents"))

@@ -2,23 +2,24 @@
 
 A file holds consecutive documents in ascending doc_id order:
 
-    magic ``EFTOKENS``, then six unsigned 64-bit integers (little endian): the
-    numbers of documents, of documents without id (they come first), of token
-    ids, of low bits for each boundary, of bytes of the upper part, and the
-    bytes for each token id (2 or 4);
+    the token ids, 2 or 4 bytes each (little endian), as the vocabulary needs;
     doc_ids as signed 64-bit integers;
     the low bits of all boundaries, packed;
     the upper part: boundary i sets bit ``(boundary >> low bits) + i``;
-    the token ids.
+    six unsigned 64-bit integers: the numbers of documents, of documents
+    without id (they come first), of token ids, of low bits for each boundary,
+    of bytes of the upper part, and the bytes for each token id;
+    ``EFTOKENS``.
 
 Boundary i is the number of token ids up to the end of document i.  The
 structure takes about ``2 + log2(ids / documents)`` bits for each document,
 against 64 in a plain table, and ``select`` finds any boundary without
 decoding the ones before it.
 
-Files are named by content-independent numbers and are written whole under a
-temporary name first, so a task that runs again after its executor was lost
-replaces its file with an equal one.
+Ids are written as they come and read in parts, so a file may be larger than
+memory; only its boundaries are held at once.  A file gets its name when it is
+complete, so a task that runs again after its executor was lost replaces its
+file with an equal one.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ import re
 import struct
 import uuid
 import zlib
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -36,26 +38,31 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from staffwise.llm.storage import shared_folder
+from staffwise.llm.storage import shared_folder, stored
 
 MAGIC = b"EFTOKENS"
 END_ID = 0
-#: Text characters for one file.
-FILE_CHARS = 16_000_000
+#: Text characters for one file, at most; a small corpus is cut into fewer, to keep all cores busy.
+FILE_CHARS = 256_000_000
+LEAST_FILE_CHARS = 8_000_000
+#: Token ids read at once.
+READ_IDS = 1_000_000
+#: Bytes of known pieces that an encoder remembers.
+REMEMBERED_BYTES = 60_000_000
 #: Set bits between two remembered places of the upper part.
 SELECT_STEP = 256
 #: Unicode's white space, as a set of a pattern.
-_SPACE = "\t-\r \x85\xa0" + "".join(map(chr, (0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
+SPACES = "\t-\r \x85\xa0" + "".join(map(chr, (0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
 #: Pieces of a text that never share a token, by the split pattern of byte-level vocabularies: a word of plain letters
 #: with at most one space before it, a single line break before a letter, or anything up to the next white space.
-_PIECE = re.compile(rf"[ ]?+[{_LETTERS}]++(?=[{_SPACE}!-@\[-`{{-~]|\Z)|\n(?=[{_LETTERS}])|[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++")
+_PIECE = re.compile(rf"[ ]?+[{_LETTERS}]++(?=[{SPACES}!-@\[-`{{-~]|\Z)|\n(?=[{_LETTERS}])|[{SPACES}]*+[^{SPACES}]++|[{SPACES}]++")
 _WORD = re.compile(f" ?[{_LETTERS}]+")
 #: How byte-level vocabularies write bytes: printable ones as themselves, the others from character 256 on.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _BYTE_CHARACTERS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
-REMEMBERED_PIECES = 500_000
 
 
 class EliasFano:
@@ -95,19 +102,46 @@ class EliasFano:
         return upper << self.low_bits | low
 
 
+class TokenFileWriter:
+    """Writes documents to a binary stream, one after the other."""
+
+    def __init__(self, out, width: int):
+        self.out, self.width = out, width
+        self.doc_ids: list[int] = []
+        self.sizes: list[int] = []
+        self.n_without_id = 0
+
+    def add(self, doc_id: int | None, ids: np.ndarray) -> None:
+        """``doc_id`` not less than the one before, None first."""
+        self.out.write(ids.astype(f"<u{self.width}").tobytes())
+        self.n_without_id += doc_id is None
+        self.doc_ids.append(doc_id or 0)
+        self.sizes.append(len(ids))
+
+    def finish(self) -> None:
+        ends = EliasFano.encode(np.cumsum(self.sizes, dtype=np.int64))
+        numbers = np.array([ends.n, self.n_without_id, sum(self.sizes), ends.low_bits, len(ends.high), self.width], "<u8")
+        self.out.write(b"".join([np.array(self.doc_ids, "<i8").tobytes(), ends.low, ends.high, numbers.tobytes(), MAGIC]))
+
+
 class TokenFile:
-    """One file's documents, by their place in the file."""
+    """One file's documents, by their place in the file; ``source`` is a seekable binary file."""
 
-    def __init__(self, content: bytes):
-        if content[:8] != MAGIC:
+    def __init__(self, source):
+        self.source = source
+        size = source.seek(0, 2)
+        tail = self._read(max(0, size - 56), size)
+        if tail[-8:] != MAGIC:
             raise ValueError("not a token file")
-        n, self.n_without_id, n_ids, low_bits, high_bytes, width = np.frombuffer(content, "<u8", 6, 8).tolist()
-        at = 8 + 48
-        self._doc_ids = np.frombuffer(content, "<i8", n, at)
-        at += 8 * n
-        low_bytes = (n * low_bits + 7) // 8
-        self.ends = EliasFano(n, low_bits, content[at : at + low_bytes], content[at + low_bytes : at + low_bytes + high_bytes])
-        self.ids = np.frombuffer(content, f"<u{width}", n_ids, at + low_bytes + high_bytes)
+        n, self.n_without_id, self.n_ids, low_bits, high_bytes, self.width = np.frombuffer(tail, "<u8", 6).tolist()
+        at = self.n_ids * self.width
+        self._doc_ids = np.frombuffer(self._read(at, at + 8 * n), "<i8")
+        low, high = at + 8 * n, size - 56 - high_bytes
+        self.ends = EliasFano(n, low_bits, self._read(low, high), self._read(high, size - 56))
+
+    def _read(self, begin: int, end: int) -> bytes:
+        self.source.seek(begin)
+        return self.source.read(end - begin)
 
     def __len__(self) -> int:
         return self.ends.n
@@ -118,19 +152,32 @@ class TokenFile:
     def start(self, i: int) -> int:
         return self.ends.select(i - 1) if i else 0
 
+    def ids(self, begin: int, end: int) -> np.ndarray:
+        return np.frombuffer(self._read(begin * self.width, end * self.width), f"<u{self.width}")
+
     def document(self, i: int) -> np.ndarray:
         """The token ids of document i, its end id included."""
-        return self.ids[self.start(i) : self.ends.select(i)]
+        return self.ids(self.start(i), self.ends.select(i))
+
+    def parts(self, at_once: int = READ_IDS) -> Iterator[tuple[int, np.ndarray]]:
+        """All documents in order as (place, ids); one of more than ``at_once`` ids comes in several parts."""
+        held, first = np.zeros(0, np.uint32), 0
+        begin = 0
+        for i in range(len(self)):
+            end = self.ends.select(i)
+            while begin < end:
+                if begin >= first + len(held):
+                    held, first = self.ids(begin, min(begin + at_once, self.n_ids)), begin
+                upto = min(end, first + len(held))
+                yield i, held[begin - first : upto - first]
+                begin = upto
 
-    @staticmethod
-    def encode(doc_ids: list[int | None], documents: list[np.ndarray]) -> bytes:
-        """The file's content; ``doc_ids`` ascending, None first."""
-        ends = EliasFano.encode(np.cumsum([len(d) for d in documents], dtype=np.int64))
-        ids = np.concatenate([np.zeros(0, np.uint32), *documents])
-        width = 2 if not len(ids) or ids.max() < 1 << 16 else 4
-        head = np.array([len(documents), doc_ids.count(None), len(ids), ends.low_bits, len(ends.high), width], "<u8")
-        known = np.array([d or 0 for d in doc_ids], "<i8")
-        return b"".join([MAGIC, head.tobytes(), known.tobytes(), ends.low, ends.high, ids.astype(f"<u{width}").tobytes()])
+
+def token_bytes(tokenizer) -> list[bytes]:
+    """What each id of a byte-level tokenizer stands for."""
+    byte = {chr(_BYTE_CHARACTERS.get(b, b)): b for b in range(256)}
+    spelled = [tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())]
+    return [bytes(byte[c] for c in token) if all(c in byte for c in token) else token.encode() for token in spelled]
 
 
 class Encoder(dict):
@@ -145,6 +192,7 @@ class Encoder(dict):
 
     def __init__(self, path: str):
         super().__init__()
+        self.bytes = 0
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -157,12 +205,16 @@ class Encoder(dict):
             ids = [token.id for token in self.merge(piece.encode().decode("latin-1").translate(_BYTE_CHARACTERS))]
         else:
             ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-        found = self[piece] = struct.pack(f"<{len(ids)}I", *ids)
+        found = struct.pack(f"<{len(ids)}I", *ids)
+        size = 200 + len(piece) + len(found)
+        if self.bytes + size > REMEMBERED_BYTES:
+            self.clear()
+            self.bytes = 0
+        self.bytes += size
+        self[piece] = found
         return found
 
     def encode(self, text: str | None) -> np.ndarray:
-        if len(self) > REMEMBERED_PIECES:
-            self.clear()
         if text and any(token in text for token in self.added):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
         return np.frombuffer(b"".join(map(self.__getitem__, _PIECE.findall(text or ""))), "<u4")
@@ -174,90 +226,77 @@ def _encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
-def _write(folder: str, name: str, content: bytes) -> None:
-    """Write a whole file; readers never see a part of it."""
-    system, path = fs.FileSystem.from_uri(folder)
-    system.create_dir(path, recursive=True)
-    temporary = f"{path}/.{name}-{uuid.uuid4().hex}"
-    with system.open_output_stream(temporary) as out:
-        out.write(content)
-    system.move(temporary, f"{path}/{name}")
+def _n_files(documents: DataFrame, file_chars: int) -> int:
+    chars = documents.agg(F.sum(F.length("text"))).first()[0] or 0
+    busy = min(4 * documents.sparkSession.sparkContext.defaultParallelism, chars // LEAST_FILE_CHARS)
+    return max(1, busy, -(-chars // file_chars))
 
 
 def write_token_files(documents: DataFrame, folder: str, vocabulary: str, file_chars: int = FILE_CHARS) -> DataFrame:
     """Encode all texts and write them to ``folder`` (a URI) in ascending doc_id order.
 
-    Returns one row for each file: file, n_docs, n_ids.  A null text has only
+    Returns one row for each file: file, n_docs, n_ids; files are in order of
+    their names, and are written when the rows are read.  A null text has only
     its end id.  Rows without id come first.  Rows are neither merged nor
     dropped; equal doc_ids follow each other.
     """
-    chars = documents.agg(F.sum(F.length("text"))).first()[0] or 0
-    spread = documents.select("doc_id", "text").repartitionByRange(max(1, -(-chars // file_chars)), F.asc_nulls_first("doc_id"), F.xxhash64("text"))
-    ordered = spread.sortWithinPartitions(F.asc_nulls_first("doc_id"), F.xxhash64("text"))
+    order = F.asc_nulls_first("doc_id"), F.xxhash64("text")
+    ordered = documents.select("doc_id", "text").repartitionByRange(_n_files(documents, file_chars), *order).sortWithinPartitions(*order)
 
     def run(batches):
-        encoder, part = _encoder(vocabulary), TaskContext.get().partitionId()
-        doc_ids, encoded, size, number = [], [], 0, 0
-
-        def flush():
-            name = f"tokens-{part:06d}-{number:06d}.bin"
-            _write(folder, name, TokenFile.encode(doc_ids, encoded))
-            return pa.RecordBatch.from_pydict({"file": [name], "n_docs": [len(encoded)], "n_ids": [sum(map(len, encoded))]})
-
+        encoder, name = _encoder(vocabulary), f"tokens-{TaskContext.get().partitionId():06d}.bin"
+        system, path = fs.FileSystem.from_uri(folder)
+        writer, temporary = None, f"{path}/.{name}-{uuid.uuid4().hex}"
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
-                text = text.as_py()
-                doc_ids.append(doc_id.as_py())
-                encoded.append(np.append(encoder.encode(text), np.uint32(END_ID)))
-                size += len(text or "")
-                if size > 2 * file_chars:  # a range may hold more than its share
-                    yield flush()
-                    doc_ids, encoded, size, number = [], [], 0, number + 1
-        if encoded:
-            yield flush()
+                if writer is None:
+                    system.create_dir(path, recursive=True)
+                    width = 2 if encoder.tokenizer.get_vocab_size() <= 1 << 16 else 4
+                    writer = TokenFileWriter(system.open_output_stream(temporary, buffer_size=1 << 20), width)
+                writer.add(doc_id.as_py(), np.append(encoder.encode(text.as_py()), np.uint32(END_ID)))
+        if writer is not None:
+            writer.finish()
+            writer.out.close()
+            system.move(temporary, f"{path}/{name}")
+            yield pa.RecordBatch.from_pydict({"file": [f"{folder}/{name}"], "n_docs": [len(writer.sizes)], "n_ids": [sum(writer.sizes)]})
 
     return ordered.mapInArrow(run, "file string, n_docs long, n_ids long")
 
 
-def read_token_files(spark, folder: str) -> DataFrame:
-    """Per document of a folder of token files: file, doc_id, start within the file, n_tokens, ids_crc32."""
-    content = spark.read.format("binaryFile").option("pathGlobFilter", "tokens-*.bin").load(folder)
-    files = content.select(F.element_at(F.split("path", "/"), -1).alias("file"), "content")
+def read_token_files(files: DataFrame) -> DataFrame:
+    """Per document of token files (``file``, a URI, and ``n_docs``): file, doc_id, start within the file, n_tokens, ids_crc32."""
 
     def run(batches):
         for batch in batches:
-            for name, content in zip(batch.column("file").to_pylist(), batch.column("content")):
-                tokens = TokenFile(content.as_py())
-                for at in range(0, len(tokens), 5000):
-                    places = range(at, min(at + 5000, len(tokens)))
-                    documents = [tokens.document(i) for i in places]
-                    lengths = np.array([len(d) for d in documents])
-                    yield pa.RecordBatch.from_pydict({
-                        "file": [name] * len(places),
-                        "doc_id": pa.array([tokens.doc_id(i) for i in places], pa.int64()),
-                        "start": tokens.start(at) + np.cumsum(lengths) - lengths,
-                        "n_tokens": lengths,
-                        "ids_crc32": [zlib.crc32(d.astype("<u4").tobytes()) for d in documents],
-                    })
-
-    return files.mapInArrow(run, "file string, doc_id long, start long, n_tokens long, ids_crc32 long")
-
-
-def token_report(documents: DataFrame, vocabulary: str) -> DataFrame:
-    """Write all documents to token files and report what the files hold.
+            for name in batch.column("file").to_pylist():
+                system, path = fs.FileSystem.from_uri(name)
+                with system.open_input_file(path) as source:
+                    tokens = TokenFile(source)
+                    checks = np.zeros(len(tokens), np.int64)
+                    for i, ids in tokens.parts():
+                        checks[i] = zlib.crc32(ids.astype("<u4").tobytes(), int(checks[i]))
+                    for at in range(0, len(tokens), 5000):
+                        places = range(at, min(at + 5000, len(tokens)))
+                        ends = np.array([tokens.start(at), *(tokens.ends.select(i) for i in places)])
+                        yield pa.RecordBatch.from_pydict({
+                            "file": [name] * len(places),
+                            "doc_id": pa.array([tokens.doc_id(i) for i in places], pa.int64()),
+                            "start": ends[:-1], "n_tokens": np.diff(ends), "ids_crc32": checks[at : at + len(places)],
+                        })
+
+    return files.select("file").mapInArrow(run, "file string, doc_id long, start long, n_tokens long, ids_crc32 long")
+
+
+def token_report(documents: DataFrame, vocabulary: str, folder: str | None = None) -> DataFrame:
+    """Write all documents to token files in ``folder`` (a URI; a new one in shared storage if None) and report what the files hold.
 
     Per document: doc_id, start (ids of all documents before it), n_tokens
-    (end id included), ids_crc32 (of its ids as unsigned 32-bit integers).
+    (end id included), ids_crc32 (of its ids as unsigned 32-bit integers), file
+    (its URI).  Null and empty texts have only their end id.
     """
-    spark = documents.sparkSession
-    folder = shared_folder(spark, "token-files")
-    files = write_token_files(documents, folder, vocabulary).collect()
-    before, offsets = 0, []
-    for row in sorted(files, key=lambda r: r.file):
-        offsets.append((row.file, before))
-        before += row.n_ids
-    if not offsets:
-        return spark.createDataFrame([], "doc_id long, start long, n_tokens long, ids_crc32 long")
-    return read_token_files(spark, folder).join(F.broadcast(spark.createDataFrame(offsets, "file string, before long")), "file").select(
-        "doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids_crc32"
-    )
+    target = (folder or shared_folder(documents.sparkSession, "token-files")).rstrip("/")
+    files = stored(write_token_files(documents, target, vocabulary), "token-file-list")
+    before = F.coalesce(F.sum("n_ids").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    offsets = files.select("file", before.alias("before"))  # a row for each file
+    found = read_token_files(files.repartition(max(1, files.count())))
+    return found.join(offsets, "file").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids_crc32", "file")

@@ -1,5 +1,6 @@
 """Source mix, shards and token files: laws that every result keeps, and exact round trips."""
 
+import io
 import os
 import random
 import zlib
@@ -7,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyarrow import fs
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -137,6 +139,32 @@ def test_token_files_hold_all_documents_in_order(spark, odd_documents, monkeypat
     assert ids[0] is None and ids[1:] == sorted(ids[1:])
 
 
+def test_files_larger_than_the_read_buffer():
+    rng = np.random.default_rng(4)
+    documents = [rng.integers(0, 50_000, n).astype(np.uint32) for n in (5, 0, 1000, 1, 350, 0)]
+    out = io.BytesIO()
+    writer = token_files.TokenFileWriter(out, 2)
+    for doc_id, ids in zip([None, -3, 4, 4, 9, 1 << 40], documents):
+        writer.add(doc_id, ids)
+    writer.finish()
+    tokens = token_files.TokenFile(out)
+    read = [np.zeros(0, np.uint32)] * len(documents)
+    for i, ids in tokens.parts(at_once=70):
+        assert len(ids) <= 70
+        read[i] = np.append(read[i], ids)
+    for i, ids in enumerate(documents):
+        assert read[i].tolist() == tokens.document(i).tolist() == ids.tolist()
+    assert [tokens.doc_id(i) for i in range(6)] == [None, -3, 4, 4, 9, 1 << 40]
+
+
+def test_token_files_go_to_the_given_folder(spark, odd_documents):
+    folder = shared_folder(spark, "test-tokens")
+    files = {r.file for r in token_files.token_report(odd_documents, VOCABULARY, folder).collect()}
+    system, path = fs.FileSystem.from_uri(folder)
+    assert {f.rsplit("/", 1)[0] for f in files} == {folder}
+    assert {f.base_name for f in system.get_file_info(fs.FileSelector(path))} == {f.rsplit("/", 1)[1] for f in files}
+
+
 def test_token_files_of_no_documents(no_documents):
     assert token_files.token_report(no_documents, VOCABULARY).count() == 0
 
