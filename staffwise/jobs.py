@@ -15,7 +15,7 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staffwise.plans import events, geography, hierarchy, hiring, loading, pay, people
+from staffwise.plans import careers, events, geography, hierarchy, hiring, loading, pay, people, publishing
 from staffwise.sources.tables import load_tables, read_events, read_table
 from staffwise.streaming.headcount import headcount_stream as run_headcount_stream
 
@@ -328,6 +328,26 @@ def shared_name_pairs(spark: SparkSession, path: str) -> DataFrame:
     return hiring.shared_name_pairs(_employees(spark, path))
 
 
+def payroll_by_place(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return geography.payroll_by_place(t.employees, t.departments, t.locations, t.countries, t.regions)
+
+
+# Careers and published reports.
+
+
+def department_headcount_history(spark: SparkSession, path: str) -> DataFrame:
+    return careers.department_headcount_history(read_table(spark, path, "job_history"), _employees(spark, path))
+
+
+def career_moves(spark: SparkSession, path: str) -> DataFrame:
+    return careers.career_moves(read_table(spark, path, "job_history"), _employees(spark, path))
+
+
+def ordered_reports(spark: SparkSession, path: str) -> DataFrame:
+    return publishing.ordered_reports(_employees(spark, path), _departments(spark, path))
+
+
 # Event time stamps.
 
 
@@ -362,6 +382,10 @@ def replace_employee_table(spark: SparkSession, path: str) -> DataFrame:
     return loading.replace_employee_table(_employees(spark, path))
 
 
+def consolidate_employees(spark: SparkSession, path: str) -> DataFrame:
+    return loading.consolidate_employees(_employees(spark, path))
+
+
 def quarantine_employees(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
     return loading.quarantine_employees(t.employees, t.jobs, t.departments)

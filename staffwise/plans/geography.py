@@ -11,15 +11,16 @@ dimension filters, or is joined with adaptive skew splitting otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffwise.functions import contains_text, fold, full_name, is_blank
 from staffwise.functions.columns import wide_sum
-from staffwise.operators.grouping import above_group_mean, group_stats, overall_sum_and_count
+from staffwise.operators.grouping import above_group_mean, attach_group_stats, group_stats, overall_sum_and_count
 from staffwise.operators.ordering import by_name, sorted_by
 from staffwise.plans.pay import salary_counts
 from staffwise.schema import columns
+from staffwise.sources.catalog import stored
 
 
 def _dept_totals(employees: DataFrame) -> DataFrame:
@@ -176,16 +177,15 @@ def _region_of_department(
 
 
 def _regions_with_empty_branch(
-    employees: DataFrame, departments: DataFrame, locations: DataFrame, countries: DataFrame, regions: DataFrame
+    staffed: DataFrame, departments: DataFrame, locations: DataFrame, countries: DataFrame, regions: DataFrame
 ) -> DataFrame:
     """Regions whose outer-join tree has a branch without any employee: a region
     without countries, a country without locations, a location without
-    departments, or a department without employee rows."""
+    departments, or a department that is not in ``staffed`` (department_id)."""
     r = regions.select("region_id", "region_name")
     c = countries.select("country_id", "region_id")
     loc = locations.select("location_id", "country_id")
     d = departments.select("department_id", "location_id")
-    staffed = employees.where(F.col("department_id").isNotNull()).select("department_id").distinct()
 
     no_country = r.join(c, "region_id", "left_anti")
     rc = r.join(c, "region_id")
@@ -211,22 +211,20 @@ def count_above_region_average(
     Employees are first counted per department and distinct salary, so only
     those counts meet the dimension chain.
     """
-    placed = salary_counts(employees).join(
-        _region_of_department(departments, locations, countries, regions), "department_id"
+    counts = stored(salary_counts(employees), "salary-counts")
+    placed = (
+        counts.join(_region_of_department(departments, locations, countries, regions), "department_id")
+        .groupBy("region_id", "region_name", "salary")
+        .agg(F.sum("rows").alias("rows"), F.sum("pay").alias("pay"))
     )
-    region = Window.partitionBy("region_id")
+    paid = F.sum(F.when(F.col("salary").isNotNull(), F.col("rows")))
     above = (
-        placed.groupBy("region_id", "region_name", "salary")
-        .agg(F.sum("rows").alias("rows"), F.sum("pay").alias("pay"))
-        .withColumns({
-            "group_sum": F.sum("pay").over(region),
-            "group_n": F.sum(F.when(F.col("salary").isNotNull(), F.col("rows"))).over(region),
-        })
+        attach_group_stats(stored(placed, "region-salary-counts"), "region_id", group_sum=F.sum("pay"), group_n=paid)
         .where(above_group_mean())
         .groupBy("region_id", "region_name")
         .agg(F.sum("rows").alias("above"))
     )
-    empty = _regions_with_empty_branch(employees, departments, locations, countries, regions)
+    empty = _regions_with_empty_branch(counts.select("department_id").distinct(), departments, locations, countries, regions)
     return (
         above.join(empty, ["region_id", "region_name"], "full")
         .groupBy("region_name")
@@ -357,3 +355,64 @@ WHERE trim(l.postal_code) = '' OR trim(l.city) = '' OR trim(l.state_province) =
    OR (l.country_id IS NOT NULL AND l.country_id NOT IN (SELECT country_id FROM countries))
    OR (l.postal_code IS NOT NULL AND NOT regexp_matches(l.postal_code, '[0-9]'))
 """
+
+
+PLACE_LEVELS = ("region", "country", "location", "department")
+
+
+def payroll_by_place(
+    employees: DataFrame, departments: DataFrame, locations: DataFrame, countries: DataFrame, regions: DataFrame
+) -> DataFrame:
+    """Headcount and payroll of the company, each region, country, location and department.
+
+    Every employee row counts at every level.  Where an id leads nowhere, that
+    place and all wider ones are unknown and NULL, which is one place of its
+    own; ``grouping_id`` keeps it apart from the NULLs of a subtotal.  Employees
+    are added up by department first; one rollup then gives all levels.
+    """
+    # Without employees, the company still has its row.
+    nobody = employees.sparkSession.range(1).select(F.lit(None).cast("bigint").alias("_department"), F.lit(0).alias("rows"), F.lit(0).alias("total"))
+    placed = (
+        employees.groupBy(F.col("department_id").alias("_department"))
+        .agg(F.count(F.lit(1)).alias("rows"), wide_sum("salary").alias("total"))
+        .unionByName(nobody)
+        .join(departments.select("department_id", "department_name", F.col("location_id").alias("_location")), F.col("_department") == F.col("department_id"), "left")
+        .join(locations.select("location_id", "city", F.col("country_id").alias("_country")), F.col("_location") == F.col("location_id"), "left")
+        .join(countries.select("country_id", "country_name", F.col("region_id").alias("_region")), F.col("_country") == F.col("country_id"), "left")
+        .join(regions.select("region_id", "region_name"), F.col("_region") == F.col("region_id"), "left")
+    )
+    names = ("region_name", "country_name", "city", "department_name")
+    totals = placed.rollup(*(f"{level}_id" for level in PLACE_LEVELS)).agg(
+        F.grouping_id().alias("summed"), F.sum("rows").cast("bigint").alias("employee_count"),
+        F.coalesce(F.sum("total"), F.lit(0)).cast("decimal(28,2)").alias("total_salary"), *(F.max(name).alias(name) for name in names),
+    )
+    # Each id that is summed over sets a bit of grouping_id, the narrowest the lowest: 15 for the company, 0 for a department.
+    level, name = F.when(F.col("summed") == 15, "company"), F.when(F.col("summed") == 15, F.lit(None).cast("string"))
+    for i, place in enumerate(PLACE_LEVELS):
+        bits = 7 >> i
+        level = level.when(F.col("summed") == bits, place)
+        name = name.when((F.col("summed") == bits) & F.col(f"{place}_id").isNotNull(), F.col(names[i]))
+    return totals.where("summed = 15 OR employee_count > 0").select(
+        level.alias("level"), *(f"{place}_id" for place in PLACE_LEVELS), name.alias("name"), "employee_count", "total_salary"
+    )
+
+
+PAYROLL_BY_PLACE_SQL = """
+WITH p AS (
+  SELECT r.region_id, c.country_id, l.location_id, d.department_id, r.region_name, c.country_name, l.city, d.department_name, e.salary
+  FROM employees e
+  LEFT JOIN departments d ON e.department_id = d.department_id
+  LEFT JOIN locations l ON d.location_id = l.location_id
+  LEFT JOIN countries c ON l.country_id = c.country_id
+  LEFT JOIN regions r ON c.region_id = r.region_id
+), s AS (
+  SELECT 'company' AS level, CAST(NULL AS BIGINT) AS region_id, CAST(NULL AS VARCHAR) AS country_id, CAST(NULL AS BIGINT) AS location_id,
+         CAST(NULL AS BIGINT) AS department_id, CAST(NULL AS VARCHAR) AS name, count(*) AS employee_count, sum(salary) AS total FROM p
+  UNION ALL SELECT 'region', region_id, NULL, NULL, NULL, max(region_name), count(*), sum(salary) FROM p GROUP BY region_id
+  UNION ALL SELECT 'country', region_id, country_id, NULL, NULL, max(country_name), count(*), sum(salary) FROM p GROUP BY region_id, country_id
+  UNION ALL SELECT 'location', region_id, country_id, location_id, NULL, max(city), count(*), sum(salary) FROM p GROUP BY region_id, country_id, location_id
+  UNION ALL SELECT 'department', region_id, country_id, location_id, department_id, max(department_name), count(*), sum(salary)
+  FROM p GROUP BY region_id, country_id, location_id, department_id
+)
+SELECT * EXCLUDE (total), CAST(coalesce(total, 0) AS DECIMAL(28,2)) AS total_salary FROM s
+"""

@@ -18,7 +18,7 @@ Names are grouped and compared ignoring case and trailing spaces
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffwise.functions import contains_text, decimal_lit, fold, full_name, rounded_ratio, wide_sum
@@ -32,6 +32,7 @@ from staffwise.operators.grouping import (
 from staffwise.operators.ordering import by_name, sorted_by
 from staffwise.operators.ranking import nth_distinct_rows
 from staffwise.schema import columns
+from staffwise.sources.catalog import stored
 
 
 def _dept_totals(employees: DataFrame) -> DataFrame:
@@ -302,16 +303,11 @@ def salary_counts(employees: DataFrame) -> DataFrame:
 
 
 def _salaries_with_department_mean(employees: DataFrame) -> DataFrame:
-    """``salary_counts`` with the department's sum and count of salaries.
-
-    A department has at most as many rows here as there are different
-    salaries, however many people it employs, so a window can hold them.
-    """
-    department = Window.partitionBy("department_id")
-    return salary_counts(employees).withColumns({
-        "group_sum": F.sum("pay").over(department),
-        "group_n": F.sum(F.when(F.col("salary").isNotNull(), F.col("rows"))).over(department),
-    })
+    """``salary_counts`` with the department's sum and count of salaries, joined back."""
+    counts = stored(salary_counts(employees), "salary-counts")
+    return attach_group_stats(
+        counts, "department_id", group_sum=F.sum("pay"), group_n=F.sum(F.when(F.col("salary").isNotNull(), F.col("rows")))
+    )
 
 
 def count_above_department_average(

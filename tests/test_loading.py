@@ -6,13 +6,15 @@ from __future__ import annotations
 from collections import Counter
 
 from staffwise.operators.quality import column_violations, conform, duplicate_keys, orphan_references
-from staffwise.plans.loading import append_employee_rows, load_workforce_tables, replace_employee_table
+from staffwise.plans.loading import append_employee_rows, consolidate_employees, load_workforce_tables, replace_employee_table
+from staffwise.plans.geography import payroll_by_place
+from staffwise.plans.publishing import ordered_reports
 from staffwise.schema import TABLE_NAMES, declared_schema
 from staffwise.sources.tables import load_tables
 
 
 def _bag(df):
-    return Counter(tuple(r) for r in df.collect())
+    return Counter(tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in df.collect())
 
 
 def test_load_round_trip(spark, data_root):
@@ -41,3 +43,30 @@ def test_append_and_replace_round_trip(spark, data_root):
     assert _bag(replaced) == _bag(employees.where("commission_pct > 0"))
     # Running again replaces rather than accumulates.
     assert _bag(append_employee_rows(employees, table="append_test")) == _bag(employees)
+
+
+def test_merging_ignores_order_and_repeats(spark, data_root):
+    employees = load_tables(spark, f"{data_root}/odd").employees
+    merged = _bag(consolidate_employees(employees, "merged_test", "review_test"))
+    assert merged == _bag(consolidate_employees(employees.union(employees).repartition(7), "merged_again", "review_again"))
+    unclear = {row[0] for row in merged if row[-1]}
+    assert unclear and _bag(spark.table("workforce.review_test")) == _bag(employees.where(employees.employee_id.isin(unclear)))
+
+
+def test_published_tables_hold_their_lines_in_order(spark, data_root):
+    tables = load_tables(spark, f"{data_root}/sf0.001")
+    lines = ordered_reports(tables.employees, tables.departments, threshold=100_000, min_reports=1, database="published_test").collect()
+    for report in {line.report for line in lines}:
+        own = sorted((line.position, line.name, line.value) for line in lines if line.report == report)
+        assert [position for position, *_ in own] == list(range(1, len(own) + 1))
+        assert own == sorted(own, key=lambda line: (-line[2], line[1] is None, line[1]))
+        assert [tuple(r) for r in spark.table(f"published_test.published_{report}").collect()] == own
+
+
+def test_every_level_of_places_adds_up(spark, data_root):
+    for folder in ("odd", "sf0.001"):
+        t = load_tables(spark, f"{data_root}/{folder}")
+        sums = payroll_by_place(t.employees, t.departments, t.locations, t.countries, t.regions).groupBy("level").sum("employee_count", "total_salary")
+        assert sums.count() == 5 and sums.drop("level").distinct().count() == 1
+    nobody = payroll_by_place(t.employees.limit(0), t.departments, t.locations, t.countries, t.regions).collect()
+    assert [(r.level, r.employee_count, r.total_salary) for r in nobody] == [("company", 0, 0)]
