@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
@@ -40,3 +40,15 @@ def with_row_key(documents: DataFrame) -> DataFrame:
         "row_id": F.coalesce("doc_id", F.lit(0)).cast("long"),
         "row_hash": F.xxhash64(F.coalesce("text", F.lit("")), F.isnull("doc_id"), F.isnull("text")),
     })
+
+
+def set_aside(documents: DataFrame, *used: str) -> tuple[DataFrame, list[Column]]:
+    """``documents`` with all columns but ``used`` packed into one, and the expressions that give them back.
+
+    Whatever columns a step adds in between, they cannot meet a user's own.
+    """
+    others = [c for c in documents.columns if c not in used]
+    quoted = lambda name: "`" + name.replace("`", "``") + "`"
+    packed = F.struct(F.lit(None).cast("int").alias("_"), *(F.col(quoted(c)).alias(f"_{i}") for i, c in enumerate(others))).alias("_set_aside")
+    back = [F.col(c) if c in used else F.col("_set_aside")[f"_{others.index(c)}"].alias(c) for c in documents.columns]
+    return documents.select(*used, packed), back

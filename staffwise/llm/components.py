@@ -25,7 +25,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     before = _state(pairs)
     while True:
         both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+        # Stored, so that the many neighbours of one node can be shared out in the join.
+        least = stored(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least")), "components")
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         large = large.where("a <> b").distinct()
         lowest = large.groupBy("a").agg(F.min("b").alias("least"))

@@ -6,8 +6,8 @@ from left to right as the longest n-grams known (four characters, then three,
 two, one), and scores their mean log frequency.  A text's language is the one
 with the highest sum over all its words.
 
-The training rows are a bounded sample (``sample_per_language`` rows of each
-language, chosen by a hash, so reruns agree); texts to predict are read whole.
+The training rows are a bounded sample (``sample_rows``, shared evenly by the
+languages and chosen by a hash, so reruns agree); texts to predict are read whole.
 """
 
 from __future__ import annotations
@@ -18,9 +18,9 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from staffwise.llm.batches import map_columns
+from staffwise.llm.storage import stored
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
@@ -30,8 +30,11 @@ REMEMBERED_WORDS = 50_000
 
 
 def _words(text: str | None) -> Counter:
-    """Runs of letters in lower case.  ``\\w`` also takes numerals such as ``½``, which are no letters."""
-    return Counter(_LETTERS.findall(text.lower())) if text else Counter()
+    """Words in lower case.  ``\\w`` also takes numerals such as ``½``; runs without any letter are no words."""
+    found = Counter(_LETTERS.findall(text.lower())) if text else Counter()
+    for word in [w for w in found if not w.isalpha() and not any(map(str.isalpha, w))]:
+        del found[word]
+    return found
 
 
 def _ngrams(word: str):
@@ -42,75 +45,97 @@ def _ngrams(word: str):
 
 
 class LanguageModel:
-    """Log frequencies per language of known words and n-grams."""
+    """Log frequencies per language of known words and n-grams.
+
+    A table holds only counts above zero.  What an entry scores in a language
+    that doesn't have it depends on the kind of entry alone and is kept once.
+    """
 
     def __init__(self, counts: dict[str, dict[str, Counter]]):
         """counts: kind ("word", "1" to "4") -> language -> counts."""
         self.languages = sorted({lang for by_lang in counts.values() for lang in by_lang})
-        self.tables = {kind: self._logs(by_lang) for kind, by_lang in counts.items()}
-
-    def _logs(self, by_lang: dict[str, Counter]) -> dict[str, tuple[float, ...]]:
-        entries = set().union(*by_lang.values())
-        totals = [sum(by_lang.get(lang, {}).values()) + 0.5 * len(entries) for lang in self.languages]
-        return {x: tuple(math.log((by_lang.get(lang, {}).get(x, 0) + 0.5) / total) for lang, total in zip(self.languages, totals)) for x in entries}
-
-    def score_word(self, word: str) -> tuple[float, ...] | None:
-        """One log score per language; None if the word has no letter."""
+        self.kinds = sorted(counts)
+        #: For each kind: what an absent entry scores in each language.
+        self.absent: list[list[float]] = []
+        #: For each kind: entry -> (language number, score above the absent one), again for each language that has it.
+        self.tables: dict[str, dict[str, tuple]] = {}
+        for kind in self.kinds:
+            by_lang = counts[kind]
+            n_entries = len(set().union(*by_lang.values()))
+            totals = [sum(by_lang.get(lang, {}).values()) + 0.5 * n_entries for lang in self.languages]
+            self.absent.append([math.log(0.5 / total) if total else 0.0 for total in totals])
+            table = self.tables[kind] = {}
+            for i, lang in enumerate(self.languages):
+                for entry, n in by_lang.get(lang, {}).items():
+                    table[entry] = (*table.get(entry, ()), i, math.log((n + 0.5) / 0.5))
+
+    def parts(self, word: str) -> tuple[list[tuple[int, float]], list[tuple[int, float]]]:
+        """The score of a word: (kind, weight of its absent scores), and (language number, score on top)."""
         if known := self.tables.get("word", {}).get(word):
-            return known
-        if not any(map(str.isalpha, word)):
-            return None
+            return [(self.kinds.index("word"), 1.0)], list(zip(known[::2], known[1::2]))
         padded, at, found = f" {word} ", 0, []
         while at < len(padded):
             for n in range(min(LONGEST_NGRAM, len(padded) - at), 0, -1):
                 if scores := self.tables.get(str(n), {}).get(padded[at : at + n]):
-                    found.append(scores)
+                    found.append((self.kinds.index(str(n)), scores))
                     break
             at += n
-        return tuple(sum(x) / len(found) for x in zip(*found)) if found else (0.0,) * len(self.languages)
+        above: dict[int, float] = defaultdict(float)
+        for _, scores in found:
+            for i, x in zip(scores[::2], scores[1::2]):
+                above[i] += x / len(found)
+        return [(kind, n / len(found)) for kind, n in Counter(kind for kind, _ in found).items()], list(above.items())
+
+    def score_word(self, word: str) -> tuple[float, ...] | None:
+        """One log score per language; None if the word has no letter."""
+        if not any(map(str.isalpha, word)):
+            return None
+        kinds, above = self.parts(word)
+        sums = [sum(weight * self.absent[kind][i] for kind, weight in kinds) for i in range(len(self.languages))]
+        for i, x in above:
+            sums[i] += x
+        return tuple(sums)
 
     def predictor(self):
         """A function from text to (language, share of the probability); it remembers words it has scored."""
-        remembered: dict[str, tuple[float, ...] | None] = {}
+        remembered: dict[str, tuple] = {}
 
         def predict(text: str | None) -> tuple[str, float]:
             if len(remembered) > REMEMBERED_WORDS:
                 remembered.clear()
-            sums, any_letter = [0.0] * len(self.languages), False
-            for word, n in _words(text).items():
-                scores = remembered.get(word, 0)
-                if scores == 0:
-                    scores = remembered[word] = self.score_word(word)
-                if scores is not None:
-                    any_letter = True
-                    for i, x in enumerate(scores):
-                        sums[i] += n * x
-            if not any_letter or not sums:
+            words = _words(text)
+            if not words or not self.languages:
                 return UNDETERMINED, 0.0
+            sums, weights = [0.0] * len(self.languages), [0.0] * len(self.kinds)
+            for word, n in words.items():
+                parts = remembered.get(word)
+                if parts is None:
+                    parts = remembered[word] = self.parts(word)
+                for kind, weight in parts[0]:
+                    weights[kind] += n * weight
+                for i, x in parts[1]:
+                    sums[i] += n * x
+            for absent, weight in zip(self.absent, weights):
+                if weight:
+                    sums = [x + weight * a for x, a in zip(sums, absent)]
             best = max(sums)
             return self.languages[sums.index(best)], 1.0 / sum(math.exp(max(x - best, -700.0)) for x in sums)
 
         return predict
 
 
-def train(
-    labelled: DataFrame,
-    sample_per_language: int = 3000,
-    words_per_language: int = 20_000,
-    ngrams_per_language: int = 10_000,
-) -> LanguageModel:
+def train(labelled: DataFrame, sample_rows: int = 6000) -> LanguageModel:
     """Learn from ``labelled`` (doc_id, text, lang); rows without text or lang are left out.
 
-    ``words_per_language`` and ``ngrams_per_language`` (for each length) bound
-    the model: the most frequent ones are kept.  Words seen once stay unknown.
+    ``sample_rows`` is about how many rows are read, equally many of each
+    language; it bounds the model, whatever the number of languages.  All their
+    words and n-grams are learned.
     """
     rows = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang", "text")
-    draw = F.pmod(F.xxhash64("doc_id", F.lit("language sample")), F.lit(1_000_000))
-    sizes = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    if not sizes:
-        return LanguageModel({})
-    limits = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, math.ceil(1_000_000 * min(1.0, sample_per_language / n)))])
-    sample = rows.where(draw < F.element_at(limits, F.col("lang")))
+    sizes = stored(rows.groupBy("lang").agg(F.count("*").alias("n")), "language-sizes")
+    n_languages = sizes.count()
+    draw = F.pmod(F.xxhash64("doc_id", F.lit("language sample")), F.lit(1_000_000)) / 1_000_000
+    sample = rows.join(sizes, "lang").where(draw * F.col("n") * n_languages < sample_rows)
 
     def start():
         def count(columns: dict) -> dict:
@@ -127,16 +152,8 @@ def train(
         return count
 
     counted = map_columns(sample.select("lang", "text"), start, "lang string, kind string, entry string, n long")
-    frequent = Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "entry")
-    kept = (
-        counted.groupBy("lang", "kind", "entry")
-        .agg(F.sum("n").alias("n"))
-        .where("n > 1")
-        .withColumn("place", F.row_number().over(frequent))
-        .where(F.col("place") <= F.when(F.col("kind") == "word", words_per_language).otherwise(ngrams_per_language))
-    )
     counts: dict[str, dict[str, Counter]] = defaultdict(lambda: defaultdict(Counter))
-    for row in kept.collect():
+    for row in counted.groupBy("lang", "kind", "entry").agg(F.sum("n").alias("n")).toLocalIterator():
         counts[row.kind][row.lang][row.entry] = row.n
     return LanguageModel(counts)
 

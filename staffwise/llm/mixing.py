@@ -98,8 +98,7 @@ def add_copies(documents: DataFrame, order: list[str], seed: int = 42) -> DataFr
 
 def mix_sources(documents: DataFrame) -> DataFrame:
     """The mixed corpus: each row of ``documents`` (doc_id, text, source, ...) as often as it is taken."""
-    columns = documents.columns
-    sized = documents.select(F.struct(*columns).alias("row"), "source", "doc_id", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("text_hash"))
+    sized = documents.select(F.struct("*").alias("row"), "source", "doc_id", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("text_hash"))
     taken = add_copies(sized, ["doc_id", "text_hash"]).where("copies > 0")
     return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 

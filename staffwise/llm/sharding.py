@@ -4,9 +4,10 @@ Records are ordered by the hash of their text, so equal texts lie together.
 Keys are sampled with a chance in proportion to the record's size; quantiles
 of the sample split the order into many ranges of about equal size.  The
 ranges are then measured exactly.  In an overfull one, each text with many
-copies becomes a part of its own, which only a text too large for one part
-shares out by doc_id; the other texts are divided by their hash.  Finally,
-running sums over the parts put each into the shard that its middle falls in.
+copies becomes a group of its own, divided by doc_id only to number its rows;
+the other texts are divided by their hash.  The common texts are put into
+shards first, whole unless one is larger than a shard.  Running sums over the
+rest then fill every shard up to one level.
 
 Only DataFrame functions are used; no step gathers a shard in one task.
 """
@@ -14,6 +15,7 @@ Only DataFrame functions are used; no step gathers a shard in one task.
 from __future__ import annotations
 
 import math
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,7 +58,7 @@ def _parts(size: Column, n: Column, share: float) -> Column:
 
 
 def _divided(ranged: DataFrame, share: float, seed: int) -> DataFrame:
-    """``ranged`` plus ``_part``: equal texts share one unless they are too large themselves."""
+    """``ranged`` plus ``_group`` and ``_part``: a common text is a group of its own, in parts that one task can number."""
     totals = F.sum("size").alias("bytes"), F.count("*").alias("n")
     measured = stored(ranged.groupBy("_range").agg(*totals), "ranges")
     overfull = measured.where(_parts(F.col("bytes"), F.col("n"), share) > 1)
@@ -66,33 +68,68 @@ def _divided(ranged: DataFrame, share: float, seed: int) -> DataFrame:
     left = [F.col(c) - F.coalesce(f"taken_{c}", F.lit(0)) for c in ("bytes", "n")]
     others = overfull.join(taken, "_range", "left").select("_range", F.greatest(_parts(*left, share), F.lit(1)).alias("_others"))
     copies = large.select("_key", _parts(F.col("bytes"), F.col("n"), share).alias("_copies"))
-    own = F.xxhash64("_key", F.pmod("_tie", "_copies"))
     shared = F.pmod(F.xxhash64(F.lit(seed), "_key"), F.coalesce("_others", F.lit(1)))
     joined = ranged.join(F.broadcast(copies), "_key", "left").join(F.broadcast(others), "_range", "left")
-    return joined.withColumn("_part", F.when(F.col("_copies").isNull(), shared).otherwise(own)).drop("_copies", "_others")
+    common = F.col("_copies").isNotNull()
+    return joined.withColumns({
+        "_common": common, "_group": F.when(common, F.col("_key")).otherwise(shared), "_part": F.when(common, F.pmod("_tie", "_copies")).otherwise(0)
+    }).drop("_copies", "_others")
+
+
+def _levelled(loads: list[float], rest: float) -> list[float]:
+    """How much of ``rest`` each shard takes so that all reach one level, or stay above it."""
+    level, ordered = 0.0, sorted(loads)
+    for i, load in enumerate(ordered):
+        level = (rest + sum(ordered[: i + 1])) / (i + 1)
+        if i + 1 == len(ordered) or level <= ordered[i + 1]:
+            break
+    return [max(0.0, level - load) for load in loads]
+
+
+def _placed(sizes: DataFrame, total: int, shards: int, share: float) -> DataFrame:
+    """``sizes`` (a row for each part: bytes, n) plus the part's ``shard``.
+
+    Texts of more than ``share`` bytes, of which there can only be ``total /
+    share``, go to the emptiest shard one after the other, largest first.  The
+    rest follows in order, each part where its middle falls.
+    """
+    unit = ["_range", "_common", "_group"]
+    texts = sizes.where("_common").groupBy(*unit).agg(F.sum("bytes").alias("_text_bytes")).where((F.col("_text_bytes") > share) & (F.col("_text_bytes") <= total / shards))
+    loads, homes = [0.0] * shards, []
+    for row in texts.orderBy(F.desc("_text_bytes"), "_group").collect():
+        home = loads.index(min(loads))
+        loads[home] += row["_text_bytes"]
+        homes.append((row["_range"], True, row["_group"], home))
+    homes = sizes.sparkSession.createDataFrame(homes, "_range int, _common boolean, _group long, _home int")
+    joined = sizes.join(F.broadcast(homes), unit, "left")
+    free = F.when(F.col("_home").isNull(), F.col("bytes")).otherwise(0)
+    order = Window.orderBy(*unit, "_part").rowsBetween(Window.unboundedPreceding, -1)  # some parts for each range
+    middle = F.coalesce(F.sum(free).over(order), F.lit(0)) + free / 2
+    bounds = list(accumulate(_levelled(loads, total - sum(loads))))[:-1]
+    own = sum((F.when(middle >= bound, 1).otherwise(0) for bound in bounds), F.lit(0))
+    return joined.withColumn("shard", F.coalesce("_home", own).cast("int")).drop("_home")
 
 
 def add_shard(documents: DataFrame, shards: int = SHARDS, seed: int = 42) -> DataFrame:
     """``documents`` (doc_id, text_hash, size, ...) plus ``shard`` and ``slot``, the record's number in its shard.
 
-    Slots have no gaps.  Equal texts share a shard unless they are too large
-    for one part of it.  Rows equal in id and text are interchangeable.
-    Existing columns with the names of added ones are replaced.
+    Slots have no gaps.  Equal texts share a shard unless they are larger than
+    one.  Rows equal in id and text are interchangeable.  Existing columns with
+    the names of added ones are replaced.
     """
     source = documents.drop("shard", "slot")
     rows = source.withColumns({"_key": F.col("text_hash"), "_tie": F.xxhash64(F.lit(seed), "doc_id")})
     total = rows.agg(F.sum("size")).first()[0] or 0
     n_ranges = shards * RANGES_PER_SHARD
+    share = max(1.0, total / n_ranges)
     ranged = rows.withColumn("_range", _range_of(F.col("_key"), _splitters(rows, total, n_ranges, seed)))
-    parted = _divided(ranged, max(1.0, total / n_ranges), seed)
-    sizes = stored(parted.groupBy("_range", "_part").agg(F.sum("size").alias("bytes"), F.count("*").alias("n")), "range-sizes")
-    order = Window.orderBy("_range", "_part").rowsBetween(Window.unboundedPreceding, -1)
-    middle = F.coalesce(F.sum("bytes").over(order), F.lit(0)) + F.col("bytes") / 2
-    placed = sizes.withColumn("shard", F.least(F.floor(middle * shards / max(1, total)), F.lit(shards - 1)).cast("int"))
-    earlier = Window.partitionBy("shard").orderBy("_range", "_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = placed.select("_range", "_part", "shard", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_before"))
-    number = F.row_number().over(Window.partitionBy("_range", "_part").orderBy("_key", "_tie"))
-    numbered = parted.withColumn("_number", number).join(starts, ["_range", "_part"])
+    parted = _divided(ranged, share, seed)
+    part = ["_range", "_common", "_group", "_part"]
+    sizes = stored(parted.groupBy(*part).agg(F.sum("size").alias("bytes"), F.count("*").alias("n")), "range-sizes")
+    earlier = Window.partitionBy("shard").orderBy(*part).rowsBetween(Window.unboundedPreceding, -1)
+    starts = _placed(sizes, total, shards, share).select(*part, "shard", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_before"))
+    number = F.row_number().over(Window.partitionBy(*part).orderBy("_key", "_tie"))
+    numbered = parted.withColumn("_number", number).join(starts, part)
     return numbered.select(*source.columns, "shard", (F.col("_before") + F.col("_number") - 1).alias("slot"))
 
 
@@ -100,7 +137,8 @@ def sharding_report(documents: DataFrame) -> DataFrame:
     """Per document: doc_id, size (bytes and one), text_crc32, law, shard, slot, grown_shard.
 
     The law is ``bytes``: shards hold nearly equal bytes.  ``grown_shard`` is
-    null, as this law makes no promise about other numbers of shards.
+    null, as this law makes no promise about other numbers of shards.  Null
+    and empty texts have size 1 and count as equal; repeated rows are placed each.
     """
     text = F.coalesce("text", F.lit(""))
     measured = documents.select(

@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staffwise.llm.batches import map_columns, with_row_key
+from staffwise.llm.batches import map_columns, set_aside, with_row_key
 from staffwise.llm.components import connected_components
 from staffwise.llm.storage import stored
 
@@ -273,9 +273,10 @@ def keep_representatives(documents: DataFrame) -> DataFrame:
     fully repeated rows one.  Where no document of a group has an id, one row
     is kept as well.
     """
-    keyed = with_row_key(documents)
+    own, back = set_aside(documents, "doc_id", "text")
+    keyed = with_row_key(own)
     prints = stored(add_fingerprint(keyed.select("doc_id", "row_id", "row_hash", "text")), "document-fingerprints")
     grouped = prints.join(near_duplicate_groups(prints), "fingerprint")
     first = F.min(F.struct(F.isnull("doc_id"), "row_id", "row_hash")).alias("first")
     owners = stored(grouped.groupBy("component").agg(first).select("first.row_id", "first.row_hash"), "representatives")
-    return keyed.join(owners, ["row_id", "row_hash"]).dropDuplicates(["row_id", "row_hash"]).select(*documents.columns)
+    return keyed.join(owners, ["row_id", "row_hash"]).dropDuplicates(["row_id", "row_hash"]).select(*back)

@@ -5,9 +5,11 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from staffwise.sources.catalog import checkpoint_root
+from staffwise.sources.catalog import checkpoint_root, stored
+
+__all__ = ["shared_folder", "stored"]
 
 
 def shared_folder(spark: SparkSession, purpose: str) -> str:
@@ -15,14 +17,3 @@ def shared_folder(spark: SparkSession, purpose: str) -> str:
     path = spark._jvm.org.apache.hadoop.fs.Path(f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}")
     qualified = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
     return re.sub("^file:/+", "file:///", qualified)
-
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to shared storage and return it read back.
-
-    Later steps neither compute it again nor depend on the executors that did.
-    """
-    spark = df.sparkSession
-    folder = shared_folder(spark, purpose)
-    df.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)

@@ -19,8 +19,9 @@ orders suffixes down to a shallow depth.  Groups that still agree there have
 long common prefixes; each is ordered by blind tries, which compare a suffix
 with one path only and branch on the first byte that differs.
 
-Anchor texts with very many different surroundings are not gathered: their
-windows are counted by a 128-bit hash instead, which no single key can slow.
+Anchor texts with very many different surroundings are not gathered.  There,
+ranges of windows are settled together by counting hashes of the text they
+share, and narrowed down to where repeats end; no single key can slow that.
 """
 
 from __future__ import annotations
@@ -43,25 +44,27 @@ ANCHOR_STARTS = 256
 GRAM = 16
 #: Depth of the multikey sort.
 SHALLOW = 32
-#: Blocks with one anchor text that are sorted together; more are counted by hash.
+#: Blocks with one anchor text that are sorted together; among more, repeats are narrowed down by distance to the anchor.
 GROUP_BLOCKS = 2000
+#: Parts that an undecided range of distances is cut into; ``ANCHOR_STARTS`` is a power of it.
+NARROWING = 4
 #: Bytes of text sorted at once.
 SORTED_BYTES = 3_000_000
 
 _BASE = 0x9E3779B97F4A7C15
-_BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, (2, 256), dtype=np.uint64) | np.uint64(1)
+_BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 
 
 class PrefixHash:
-    """Polynomial hashes of any part of a text, from running sums.  ``version`` picks one of two independent hashes."""
+    """Polynomial hashes of any part of a text, from running sums."""
 
     _powers = np.ones(1, np.uint64)
     _inverse = np.ones(1, np.uint64)
 
-    def __init__(self, data: np.ndarray, version: int = 0):
+    def __init__(self, data: np.ndarray):
         self.power, self.inverse = self._tables(len(data) + 1)
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[version][data] * self.power[:-1], out=self.sums[1:])
+        np.cumsum(_BYTE_VALUES[data] * self.power[:-1], out=self.sums[1:])
 
     @classmethod
     def _tables(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -265,27 +268,56 @@ def _sorted_repeats(blocks: DataFrame) -> DataFrame:
     return blocks.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, SPANS)
 
 
-def _counted_repeats(blocks: DataFrame) -> DataFrame:
-    """Repeated windows among blocks whose anchor text is too common to gather, by counting hashes."""
+def _with_anchor(blocks: DataFrame) -> DataFrame:
+    """row_id, row_hash, first, covered, least, most: the distances from the starts of each block's windows to their anchor."""
 
     def start():
-        def split(columns: dict) -> dict:
-            out: dict[str, list] = {name: [] for name in ("row_id", "row_hash", "first", "one", "two")}
-            for row_id, row_hash, first, covered in zip(*(columns[c] for c in ("row_id", "row_hash", "first", "covered"))):
-                data = np.frombuffer(covered, np.uint8)
-                at = np.arange(len(data) - LENGTH + 1)
-                out["row_id"] += [row_id] * len(at)
-                out["row_hash"] += [row_hash] * len(at)
-                out["first"] += (first + at).tolist()
-                for version, name in enumerate(("one", "two")):
-                    out[name] += PrefixHash(data, version).of(at, at + LENGTH).view(np.int64).tolist()
-            return out
+        def find(columns: dict) -> dict:
+            most = []
+            for covered in columns["covered"]:
+                places = np.arange(ANCHOR_STARTS)
+                most.append(int(np.argmin(PrefixHash(np.frombuffer(covered, np.uint8)).of(places, places + GRAM) >> np.uint64(32))))
+            return {c: columns[c] for c in ("row_id", "row_hash", "first", "covered")} | {
+                "least": [m - len(c) + LENGTH for m, c in zip(most, columns["covered"])], "most": most
+            }
+
+        return find
 
-        return split
+    return map_columns(blocks.select("row_id", "row_hash", "first", "covered"), start, "row_id long, row_hash long, first long, covered binary, least int, most int")
 
-    windows = map_columns(blocks.drop("anchor", "hot", "last"), start, "row_id long, row_hash long, first long, one long, two long")
-    repeated = windows.groupBy("one", "two").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    return windows.join(repeated, ["one", "two"], "left_semi").select("row_id", "row_hash", "first", F.col("first").alias("last"))
+
+def _narrowed_repeats(blocks: DataFrame) -> DataFrame:
+    """Repeated windows among blocks whose anchor text is too common to gather, by narrowing down where repeats end.
+
+    Equal windows have their anchor at the same distance.  So windows are taken
+    by ranges of that distance.  If the text that all windows of a range share
+    occurs once, none of them is repeated; if all the text they cover occurs
+    again, all are.  Only ranges between the two are cut into ``NARROWING``
+    parts, so a block leaves a few rows, however many windows it has.
+    """
+    open_ranges = stored(_with_anchor(blocks).withColumn("low", F.lit(0)), "open-ranges")
+    found, size = None, ANCHOR_STARTS
+    while size and not open_ranges.isEmpty():
+        high = F.col("low") + size - 1
+        text = lambda begin, end: F.md5(F.substring("covered", begin + 1, end - begin))
+        shared = text(F.col("most") - F.col("low"), F.col("most") - high + LENGTH)
+        whole = F.when((F.col("least") <= F.col("low")) & (high <= F.col("most")), text(F.col("most") - high, F.col("most") - F.col("low") + LENGTH))
+        keyed = stored(open_ranges.withColumns({"shared": shared, "whole": whole}), "open-ranges")
+        several = lambda key: stored(keyed.where(F.col(key).isNotNull()).groupBy("low", key).agg(F.count("*").alias("n")).where("n > 1").drop("n"), "repeated-texts")
+        repeated = several("whole")
+        spans = keyed.join(repeated, ["low", "whole"], "left_semi").select(
+            "row_id", "row_hash", (F.col("first") + F.col("most") - high).alias("first"), (F.col("first") + F.col("most") - F.col("low")).alias("last")
+        )
+        found = spans if found is None else found.unionByName(spans)
+        unsure = keyed.join(several("shared"), ["low", "shared"], "left_semi").join(repeated, ["low", "whole"], "left_anti")
+        step = size // NARROWING
+        if not step:
+            break
+        parts = F.explode(F.array(*(F.col("low") + i * step for i in range(NARROWING)))).alias("part")
+        narrower = unsure.select("row_id", "row_hash", "first", "covered", "least", "most", parts).withColumnRenamed("part", "low")
+        open_ranges = stored(narrower.where((F.col("low") <= F.col("most")) & (F.col("low") + step > F.col("least"))), "open-ranges")
+        size = step
+    return blocks.sparkSession.createDataFrame([], SPANS) if found is None else found
 
 
 def find_repeats(texts: DataFrame) -> DataFrame:
@@ -299,7 +331,7 @@ def find_repeats(texts: DataFrame) -> DataFrame:
     inside = blocks.where("anchor IS NULL").select("row_id", "row_hash", "first", "last")
     unsure = groups.where("total > 1 AND n_blocks > 1 AND least = 1").select("anchor", (F.col("n_blocks") > GROUP_BLOCKS).alias("hot"))
     edges = stored(_with_text(distinct.join(unsure, "anchor").select("anchor", "hot", "place.*"), texts), "edge-blocks")
-    return whole.unionByName(inside).unionByName(_sorted_repeats(edges.where("NOT hot"))).unionByName(_counted_repeats(edges.where("hot")))
+    return whole.unionByName(inside).unionByName(_sorted_repeats(edges.where("NOT hot"))).unionByName(_narrowed_repeats(edges.where("hot")))
 
 
 def repeated_passage_report(documents: DataFrame) -> DataFrame:

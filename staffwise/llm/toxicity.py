@@ -109,7 +109,7 @@ def with_features(documents: DataFrame, learned: frozenset) -> DataFrame:
     return map_columns(documents, start, f"{kept}features array<double>").withColumn("features", array_to_vector("features"))
 
 
-def learn_words(labelled: DataFrame, least_documents: int = 8, least_ratio: float = 4.0, most_words: int = 500) -> frozenset:
+def learn_words(labelled: DataFrame, least_documents: int = 8, least_ratio: float = 4.0) -> frozenset:
     """Words that toxic documents hold ``least_ratio`` times as often as others, in ``least_documents`` of them at least."""
 
     def start():
@@ -124,7 +124,7 @@ def learn_words(labelled: DataFrame, least_documents: int = 8, least_ratio: floa
     words = map_columns(labelled.select("label", "text"), start, "label int, words array<string>").select("label", F.explode("words").alias("word"))
     counts = words.groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("n")).where(F.col("toxic") >= least_documents)
     rate = (F.col("toxic") / max(1, totals.get(1, 0))) / ((F.col("n") - F.col("toxic") + 1) / (totals.get(0, 0) + 1))
-    return frozenset(r.word for r in counts.withColumn("rate", rate).where(F.col("rate") >= least_ratio).orderBy(F.desc("rate"), "word").limit(most_words).collect())
+    return frozenset(r.word for r in counts.withColumn("rate", rate).where(F.col("rate") >= least_ratio).collect())
 
 
 def train(documents: DataFrame, labels: DataFrame, sample_rows: int = 20_000, seed: int = 42) -> ToxicityModel | None:
@@ -138,7 +138,7 @@ def train(documents: DataFrame, labels: DataFrame, sample_rows: int = 20_000, se
     share = math.ceil(1_000_000 * min(1.0, sample_rows / max(1, marked.count())))
     chosen = marked.where(draw < share)  # some sample_rows ids, small enough to send to all
     sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(10)))
-    sample = stored(sample.coalesce(24), "labelled-texts")
+    sample = stored(sample.repartition(24), "labelled-texts")  # some sample_rows texts; the scan before keeps its own tasks
     if sample.agg(F.count_distinct("label")).first()[0] < 2:
         return None
     learned = learn_words(sample.where("part < 4"))
@@ -170,6 +170,10 @@ def held_out(fold: int = 0, folds: int = 5):
 
 
 def toxicity_report(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per document: doc_id, held_out, score, predicted (1 from a score of 0.5)."""
+    """Per document: doc_id, held_out, score, predicted (1 from a score of 0.5).
+
+    Null and empty texts are scored like a text without any feature; repeated
+    rows have equal scores.
+    """
     model = train(documents, labels.where(~held_out()))
     return score(documents, model).select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -103,6 +103,26 @@ def test_shards_of_odd_and_empty_tables(odd_documents, no_documents):
     assert sharding.sharding_report(no_documents).count() == 0
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_common_texts_stay_whole(spark, seed):
+    rng = random.Random(seed)
+    texts = ["t" * rng.randint(0, 400) + str(rng.random()) for _ in range(20_000)]
+    size = sum(map(len, texts))
+    for i, percent in enumerate((1, 2, 3, 4, 5, 9)):
+        text = f"common {seed} {i} " * 10
+        texts += [text] * (size * percent // 100 // len(text))
+    rows = sharding.sharding_report(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    bytes_of, shards, slots = Counter(), defaultdict(set), defaultdict(list)
+    for r in rows:
+        bytes_of[r.shard] += r.size
+        shards[texts[r.doc_id]].add(r.shard)
+        slots[r.shard].append(r.slot)
+    assert [len(shards[f"common {seed} {i} " * 10]) for i in range(5)] == [1] * 5
+    assert len(shards[f"common {seed} 5 " * 10]) > 1  # larger than a shard
+    assert max(bytes_of.values()) < 1.02 * sum(bytes_of.values()) / 16
+    assert all(sorted(own) == list(range(len(own))) for own in slots.values())
+
+
 def test_boundaries_are_found_again():
     rng = np.random.default_rng(1)
     for values in ([], [0], [5], [0, 0, 0, 7], np.cumsum(rng.integers(0, 3000, 5000)), np.cumsum(rng.integers(0, 2, 700)), [1 << 40]):

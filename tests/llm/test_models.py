@@ -34,6 +34,20 @@ def test_languages_of_unseen_documents(spark):
     assert all(0 <= r.score <= 1 for r in found.values())
 
 
+def test_numerals_are_no_words_however_common(spark):
+    rows = [(i, "½ haus ½", "de") if i % 2 else (i, "½ house", "en") for i in range(200)] + [(1000, "½", "de"), (1001, "½ ½ 7", None)]
+    found = {r.doc_id: r.lang_pred for r in language.language_report(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert found[1000] == found[1001] == language.UNDETERMINED and found[1] == "de"
+
+
+def test_many_languages_share_the_sample(spark):
+    rows = [(i, f"word{chr(97 + i % 20)}{chr(97 + i // 20 % 10)} shared", f"l{i % 200}") for i in range(4000)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.train(documents, sample_rows=1000)
+    assert len(model.languages) > 150 and sum(len(t) for t in model.tables.values()) < 5000
+    assert max(len(scores) for scores in model.tables["word"].values()) == 2 * len(model.languages)  # only "shared" is in all
+
+
 def test_unknown_words_fall_back_to_shorter_ngrams():
     model = language.LanguageModel({
         "word": {"a": Counter(known=5), "b": Counter(other=5)},

@@ -23,6 +23,17 @@ def test_each_stage_hands_on_documents(spark, odd_documents, tmp_path):
     assert result.count() == counts[3]
 
 
+def test_stages_keep_columns_with_the_names_of_their_own(spark, odd_documents, no_benchmark, tmp_path):
+    names = ["row_id", "row_hash", "lang_pred", "lang_score", "shared_items", "shared_n_words", "fingerprint", "copies", "size", "target", "a.b", "_set_aside"]
+    docs = odd_documents.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).withColumns({name: F.concat(F.lit(f"{name} "), "doc_id") for name in names})
+    no_benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, str(tmp_path))
+        assert found.schema.simpleString() == docs.schema.simpleString(), name
+        rows = [r.asDict() for r in found.collect()]
+        assert rows and all(r[own] == f"{own} {r['doc_id']}" for r in rows for own in names), name
+
+
 @pytest.mark.parametrize("labelled", [lambda: F.lit(False), language.held_out], ids=["nowhere", "held-out fold"])
 def test_texts_stay_when_no_language_can_be_learned(spark, odd_documents, no_benchmark, tmp_path, labelled):
     docs = odd_documents.withColumn("lang", F.when(labelled(), "en"))
