@@ -59,6 +59,7 @@ class LanguageModel:
         self.absent: list[list[float]] = []
         #: For each kind: entry -> (language number, score above the absent one), again for each language that has it.
         self.tables: dict[str, dict[str, tuple]] = {}
+        shared: dict[tuple, tuple] = {}  # most entries are rare and score alike; they share one tuple
         for kind in self.kinds:
             by_lang = counts[kind]
             n_entries = len(set().union(*by_lang.values()))
@@ -67,7 +68,8 @@ class LanguageModel:
             table = self.tables[kind] = {}
             for i, lang in enumerate(self.languages):
                 for entry, n in by_lang.get(lang, {}).items():
-                    table[entry] = (*table.get(entry, ()), i, math.log((n + 0.5) / 0.5))
+                    scores = (*table.get(entry, ()), i, math.log((n + 0.5) / 0.5))
+                    table[entry] = shared.setdefault(scores, scores)
 
     def parts(self, word: str) -> tuple[list[tuple[int, float]], list[tuple[int, float]]]:
         """The score of a word: (kind, weight of its absent scores), and (language number, score on top)."""
