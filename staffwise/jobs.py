@@ -1,6 +1,7 @@
 """Ready-to-run jobs: each takes a Spark session and the folder holding the
 raw Parquet tables (``<folder>/<table>.parquet``) and returns the report as a
-lazy DataFrame (jobs that write catalog tables return the table read back).
+DataFrame.  Most are lazy; those that compare rows with stored group figures or
+write catalog tables run jobs first (jobs that write return the table read back).
 
 Parameters are the defaults of the underlying report functions in
 ``staffwise.plans``; call those directly to pass other values.
