@@ -293,9 +293,11 @@ def _narrowed_repeats(blocks: DataFrame) -> DataFrame:
     by ranges of that distance.  If the text that all windows of a range share
     occurs once, none of them is repeated; if all the text they cover occurs
     again, all are.  Only ranges between the two are cut into ``NARROWING``
-    parts, so a block leaves a few rows, however many windows it has.
+    parts, so a block leaves a few rows, however many windows it has.  Of ranges
+    that are settled as repeated, one of each text stays as long as undecided
+    ones may match a part of it.
     """
-    open_ranges = stored(_with_anchor(blocks).withColumn("low", F.lit(0)), "open-ranges")
+    open_ranges = stored(_with_anchor(blocks).withColumns({"low": F.lit(0), "settled": F.lit(False)}), "open-ranges")
     found, size = None, ANCHOR_STARTS
     while size and not open_ranges.isEmpty():
         high = F.col("low") + size - 1
@@ -303,18 +305,21 @@ def _narrowed_repeats(blocks: DataFrame) -> DataFrame:
         shared = text(F.col("most") - F.col("low"), F.col("most") - high + LENGTH)
         whole = F.when((F.col("least") <= F.col("low")) & (high <= F.col("most")), text(F.col("most") - high, F.col("most") - F.col("low") + LENGTH))
         keyed = stored(open_ranges.withColumns({"shared": shared, "whole": whole}), "open-ranges")
-        several = lambda key: stored(keyed.where(F.col(key).isNotNull()).groupBy("low", key).agg(F.count("*").alias("n")).where("n > 1").drop("n"), "repeated-texts")
-        repeated = several("whole")
-        spans = keyed.join(repeated, ["low", "whole"], "left_semi").select(
+        repeated = stored(keyed.where("whole IS NOT NULL").groupBy("low", "whole").agg(F.count("*").alias("n")).where("n > 1").drop("n"), "repeated-texts")
+        again = keyed.join(repeated, ["low", "whole"], "left_semi")
+        spans = again.where("NOT settled").select(
             "row_id", "row_hash", (F.col("first") + F.col("most") - high).alias("first"), (F.col("first") + F.col("most") - F.col("low")).alias("last")
         )
         found = spans if found is None else found.unionByName(spans)
-        unsure = keyed.join(several("shared"), ["low", "shared"], "left_semi").join(repeated, ["low", "whole"], "left_anti")
+        single = keyed.join(repeated, ["low", "whole"], "left_anti")
+        left = stored(single.unionByName(again.withColumn("settled", F.lit(True)).dropDuplicates(["low", "whole"])), "open-ranges")
+        matched = left.groupBy("low", "shared").agg(F.count("*").alias("n"), F.count_if(~F.col("settled")).alias("undecided")).where("n > 1 AND undecided > 0")
+        unsure = left.join(stored(matched.select("low", "shared"), "repeated-texts"), ["low", "shared"], "left_semi")
         step = size // NARROWING
         if not step:
             break
         parts = F.explode(F.array(*(F.col("low") + i * step for i in range(NARROWING)))).alias("part")
-        narrower = unsure.select("row_id", "row_hash", "first", "covered", "least", "most", parts).withColumnRenamed("part", "low")
+        narrower = unsure.select("row_id", "row_hash", "first", "covered", "least", "most", "settled", parts).withColumnRenamed("part", "low")
         open_ranges = stored(narrower.where((F.col("low") <= F.col("most")) & (F.col("low") + step > F.col("least"))), "open-ranges")
         size = step
     return blocks.sparkSession.createDataFrame([], SPANS) if found is None else found

@@ -115,6 +115,20 @@ def test_removed_bytes_match_comparison_of_all_windows(spark, odd_texts, group_b
         assert found[i].kept_sha256 == hashlib.sha256(kept).hexdigest()
 
 
+def test_parts_of_repeats_that_are_settled_early_are_found(spark, monkeypatch):
+    """Two texts repeat each other for longer than a third repeats them, from every distance."""
+    monkeypatch.setattr(suffixes, "GROUP_BLOCKS", 1)
+    rng = random.Random(9)
+    letters = lambda n: "".join(rng.choices("abcd", k=n))
+    texts = []
+    for cut in range(0, 320, 17):
+        passage = letters(1000)
+        texts += [letters(30) + passage + letters(40), letters(50) + passage + letters(20), letters(200) + passage[300 + cut // 2 : 760 + cut // 3] + letters(200)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.n_removed for r in suffixes.repeated_passage_report(rows).collect()}
+    assert [found[i] for i in range(len(texts))] == [int(gone.sum()) for gone in plain_removal(texts, 400)]
+
+
 def test_suffixes_are_in_order():
     rng = random.Random(4)
     text = "".join(rng.choices("ab", k=600)) + "x" * 300
