@@ -16,9 +16,10 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staffwise.plans import careers, events, geography, hierarchy, hiring, loading, pay, people, publishing
-from staffwise.sources.tables import load_tables, read_events, read_table
+from staffwise.plans import careers, events, geography, hierarchy, hiring, identity, loading, pay, people, publishing
+from staffwise.sources.tables import load_tables, read_events, read_table, table_path
 from staffwise.streaming.headcount import headcount_stream as run_headcount_stream
+from staffwise.streaming.sessions import event_sessions as run_event_sessions
 
 
 def _employees(spark: SparkSession, path: str) -> DataFrame:
@@ -420,26 +421,48 @@ def job_history_overlaps(spark: SparkSession, path: str) -> DataFrame:
     return loading.job_history_overlaps(read_table(spark, path, "job_history"), _employees(spark, path))
 
 
-def headcount_stream(spark: SparkSession, path: str) -> DataFrame:
-    """Stream ``employees.parquet`` of the folder into a running headcount table.
+def job_successors(spark: SparkSession, path: str) -> DataFrame:
+    return careers.job_successors(read_table(spark, path, "job_history"), _employees(spark, path))
+
+
+def likely_same_person(spark: SparkSession, path: str) -> DataFrame:
+    return identity.likely_same_person(_employees(spark, path))
+
+
+def column_dependencies(spark: SparkSession, path: str) -> DataFrame:
+    return loading.column_dependency_report(load_tables(spark, path))
+
+
+# Streams.  A table and its progress are named after the source folder, so a
+# rerun on the same folder resumes its own progress and never mixes in
+# another folder's rows.
 
-    The table and its checkpoint are named after the source folder, so a rerun
-    on the same folder resumes its own progress and never mixes in another
-    folder's counts.
-    """
+
+def _stream_source(spark: SparkSession, path: str, name: str) -> tuple[str, str, str]:
+    """Folder and file pattern from which table ``name`` streams in, and a tag that tells this source from others."""
     tag = hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:10]
-    source = f"{path.rstrip('/')}/employees.parquet"
+    source = table_path(path, name)
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(source)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.getFileStatus(hadoop_path).isDirectory():
-        folder, pattern = source, "*.parquet"
-    else:
-        tag += f"_{fs.getFileStatus(hadoop_path).getModificationTime()}"  # a replaced file is counted anew
-        folder, pattern = path, "employees.parquet"
+        return source, "*.parquet", tag
+    # A replaced file is counted anew.
+    return path, f"{name}.parquet", f"{tag}_{fs.getFileStatus(hadoop_path).getModificationTime()}"
+
+
+def headcount_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Stream the employees of the folder into a running headcount table."""
+    folder, pattern, tag = _stream_source(spark, path, "employees")
     return run_headcount_stream(spark, folder, table=f"department_headcount_{tag}", pattern=pattern)
 
 
+def event_sessions(spark: SparkSession, path: str) -> DataFrame:
+    """Stream the events of the folder into a table of user sessions."""
+    folder, pattern, tag = _stream_source(spark, path, "events")
+    return run_event_sessions(spark, folder, table=f"event_sessions_{tag}", pattern=pattern)
+
+
 def main(argv: list[str]) -> int:
     if len(argv) != 2:
         print("usage: python -m staffwise.jobs NAME FOLDER", file=sys.stderr)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from staffwise.functions import is_blank
 from staffwise.operators.quality import conform_job_history
+from staffwise.sources.catalog import stored
 
 
 def _past_jobs(job_history: DataFrame) -> DataFrame:
@@ -117,3 +118,73 @@ jobs AS (
 SELECT from_job_id, to_job_id, count(*) AS moves, count(DISTINCT employee_id) AS employees
 FROM moves WHERE to_job_id IS NOT NULL GROUP BY from_job_id, to_job_id
 """
+
+
+def job_successors(job_history: DataFrame, employees: DataFrame) -> DataFrame:
+    """Per past job, the next other person to start in its job and department after its last day.
+
+    People start a past job on its first day, and their present one on their
+    earliest hire date or the day after their latest past job, whichever is
+    later.  Of several on one day the smallest id counts.  Without a successor,
+    a job code or a department (0 is none), successor_id and days are NULL.
+
+    Only the two smallest ids of a day can be anyone's successor, and people
+    who leave on one day share their answers.  So a job and department has a
+    few rows for each calendar day, however many people work there, and one
+    ordered pass over them finds the next start and the next by someone else.
+    """
+    past = _past_jobs(job_history).select("employee_id", "start_date", "end_date", "job_id", "department_id").distinct()
+    people = employees.where("employee_id <> 0")
+    since = (
+        people.groupBy("employee_id")
+        .agg(F.min("hire_date").alias("hired"))
+        .join(past.groupBy("employee_id").agg(F.max("end_date").alias("last_end")), "employee_id", "left")
+        .select("employee_id", F.greatest("hired", F.date_add("last_end", 1)).alias("day"))
+    )
+    placed = ~is_blank("job_id") & (F.col("department_id") != 0)
+    place = ["job_id", "department_id"]
+    present = people.where(placed).select(*place, "employee_id").join(since.where("day IS NOT NULL"), "employee_id")
+    starts = past.where(placed).select(*place, F.col("start_date").alias("day"), "employee_id").unionByName(present)
+    on_day = Window.partitionBy(*place, "day").orderBy("employee_id")
+    starts = starts.withColumn("nth", F.dense_rank().over(on_day)).where("nth <= 2").drop("nth").distinct()
+
+    # Latest first; people who leave on a day come before those who start on it, so they see later starts only.
+    ends = past.where(placed).select(*place, F.col("end_date").alias("day"), F.lit(None).cast("bigint").alias("employee_id")).distinct()
+    backwards = Window.partitionBy(*place).orderBy(F.desc("day"), F.desc_nulls_first("employee_id"))
+    start = F.when(F.col("employee_id").isNotNull(), F.struct("day", "employee_id"))
+    later = F.last(start, ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, -1))
+    so_far = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    answers = (
+        starts.unionByName(ends)
+        .withColumn("next", later)
+        .withColumn("other", F.last(F.when(F.col("next.employee_id") != F.col("employee_id"), F.col("next")), ignorenulls=True).over(so_far))
+        .where("employee_id IS NULL")
+        .select(*place, F.col("day").alias("end_date"), "next", "other")
+    )
+    successor = F.when(F.col("next.employee_id") != F.col("employee_id"), F.col("next")).otherwise(F.col("other"))
+    return (
+        past.join(stored(answers, "job-successors"), [*place, "end_date"], "left")
+        .withColumn("successor", successor)
+        .select(
+            "employee_id", "start_date", "end_date", *place,
+            F.col("successor.employee_id").alias("successor_id"), F.datediff("successor.day", "end_date").alias("days"),
+        )
+    )
+
+
+JOB_SUCCESSORS_SQL = f"""
+WITH {_PAST_JOBS_SQL},
+jobs AS (SELECT DISTINCT employee_id, s AS start_date, e AS end_date, job_id, department_id FROM past),
+starts AS (
+  SELECT employee_id, job_id, department_id, start_date AS s FROM jobs
+  UNION SELECT employee_id, job_id, department_id,
+    greatest((SELECT min(hire_date) FROM employees x WHERE x.employee_id = m.employee_id),
+             (SELECT max(e) + 1 FROM past WHERE past.employee_id = m.employee_id))
+  FROM employees m WHERE employee_id <> 0
+)
+SELECT j.*, n.employee_id AS successor_id, CAST(n.s - j.end_date AS INTEGER) AS days
+FROM jobs j LEFT JOIN starts n
+  ON n.job_id = j.job_id AND n.department_id = j.department_id AND n.s > j.end_date AND n.employee_id <> j.employee_id
+  AND trim(j.job_id, ' ') <> '' AND j.department_id <> 0
+QUALIFY row_number() OVER (PARTITION BY j.employee_id, j.start_date, j.end_date, j.job_id, j.department_id ORDER BY n.s, n.employee_id) = 1
+"""

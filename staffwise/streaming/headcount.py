@@ -10,13 +10,12 @@ as an uninterrupted run, without double counting.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffwise.schema import raw_schema
-from staffwise.sources.catalog import DEFAULT_DATABASE, checkpoint_root, ensure_database, qualified
+from staffwise.sources.catalog import DEFAULT_DATABASE, ensure_database, qualified
+from staffwise.streaming.progress import progress_folder
 
 
 def headcount_counts(stream: DataFrame) -> DataFrame:
@@ -27,17 +26,6 @@ def headcount_counts(stream: DataFrame) -> DataFrame:
 #: Table property with the folder that holds the stream's progress.
 PROGRESS_PROPERTY = "headcount.progress"
 
-
-def _progress_folder(spark: SparkSession, table: str, database: str) -> str:
-    """The folder noted in the table; a new one for a new table, so that a dropped table is counted from the start."""
-    target = qualified(table, database)
-    if spark.catalog.tableExists(target):
-        for row in spark.sql(f"SHOW TBLPROPERTIES {target}").collect():
-            if row.key == PROGRESS_PROPERTY:
-                return row.value
-    return f"{checkpoint_root(spark)}/streams/{database}.{table}-{uuid.uuid4().hex}"
-
-
 # The final table equals this batch query over all input files.
 HEADCOUNT_STREAM_SQL = "SELECT department_id, count(*) AS employee_count FROM employees GROUP BY department_id"
 
@@ -60,7 +48,7 @@ def start_headcount_stream(
     """
     ensure_database(spark, database)
     target = qualified(table, database)
-    location = checkpoint or _progress_folder(spark, table, database)
+    location = checkpoint or progress_folder(spark, table, database, PROGRESS_PROPERTY)
     # The table exists (empty) even before the first batch arrives.
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {target} (department_id BIGINT, employee_count BIGINT) USING parquet "
