@@ -7,7 +7,10 @@ word (the necessary prefix of an exact containment), so only those places are
 joined.  Places where the shingle would reach beyond the document are dropped
 by position and length; the rest is compared word for word.  For an item to
 count, some window of the item's size must hold at least
-``containment`` of its shingles, and one at least.
+``containment`` of its shingles, and one at least.  The item's shingles are
+ordered by the rarity of their rarest words too: an item of ``m`` shingles of
+which ``need`` must be found shares one of its ``m - need + 1`` rarest with any
+document that holds it, and documents without any such word are not searched.
 
 Documents are never shuffled.  The benchmark is taken in blocks of bounded
 size, each scanned against all documents, so it may be of any size.
@@ -52,6 +55,9 @@ class ShingleIndex:
         #: rarest word -> (its place in the shingle, shingle length) -> shingle -> (item number, item's shingle number)
         self.by_word: dict[bytes, dict[tuple[int, int], dict[tuple, list[tuple[int, int]]]]] = {}
         self.names, self.n_words, self.need = [], [], []
+        #: Rarest words of the shingles in the items' necessary prefixes.
+        self.prefix_words: set[bytes] = set()
+        rarity = lambda word: (frequency.get(word, 0), word)
         for name, texts in items.items():
             for words in texts:
                 windows = shingles(words, size)
@@ -59,15 +65,16 @@ class ShingleIndex:
                 self.names.append(name)
                 self.n_words.append(len(words))
                 self.need.append(max(1, math.ceil(containment * len(set(windows)) - 1e-9)))
-                for i, window in enumerate(dict.fromkeys(windows)):
-                    rarest = min(window, key=lambda w: (frequency.get(w, 0), w))
+                distinct = {window: min(window, key=rarity) for window in windows}
+                self.prefix_words.update(sorted(distinct.values(), key=rarity)[: max(0, len(distinct) - self.need[-1] + 1)])
+                for i, (window, rarest) in enumerate(distinct.items()):
                     places = self.by_word.setdefault(rarest, {})
                     places.setdefault((window.index(rarest), len(window)), {}).setdefault(window, []).append((number, i))
 
     def search(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
         """Word spans covered by found shingles, and the names of found items."""
         by_word = self.by_word
-        if by_word.keys().isdisjoint(words):
+        if self.prefix_words.isdisjoint(words):
             return [], set()
         found: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
         for at, word in enumerate(words):

@@ -10,8 +10,9 @@ least the threshold share of the template's distinct words:
   of the template's ``m - need + 1`` rarest, so only places near such a word
   are looked at;
 * *length filter*: a document with fewer than ``need`` words holds no block;
-* *positional filter*: a block whose rarest template word has rank ``i`` holds
-  at most ``m - i`` of them;
+* *positional filter*: ``need`` words fit into a block only if they stand within
+  its length, so stretches without so many template words close together are
+  passed over;
 * the remaining blocks are counted exactly with a sliding window.
 
 The templates are a small fixed collection, so they travel with the tasks and
@@ -87,6 +88,28 @@ NOTICES = (
         "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
         "option) any later version.",
     ),
+    phrase("agpl", "gnu affero general public license"),
+    Template(
+        "mpl",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at",
+    ),
+    Template(
+        "isc",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    Template(
+        "zlib",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to "
+        "alter it and redistribute it freely, subject to the following restrictions",
+    ),
+    Template(
+        "unlicense",
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, "
+        "use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any "
+        "purpose, commercial or non-commercial, and by any means.",
+    ),
 )
 
 #: Places of a document: template number, first word, number of words, share of the template's words found.
@@ -129,6 +152,9 @@ class _Compiled:
         if self.phrase:
             return [self._place(s, n, 1.0) for s in range(begin, end + 1) if words[s : s + n] == self.words]
         ranks = [rank.get(word, -1) for word in words[begin : end + n]]
+        places = [i for i, r in enumerate(ranks) if r >= 0]
+        if all(last - first >= n for first, last in zip(places, places[self.need - 1 :])):
+            return []
         counts, distinct = [0] * len(rank), 0
         found: list[dict] = []
         for i, new in enumerate(ranks):

@@ -44,6 +44,13 @@ def test_base_licenses_match_search_of_every_place(spark, odd_texts):
         assert 0 <= row.score <= 1 and set(filter(None, row.base_labels.split(","))) <= set(row.labels.split(","))
 
 
+def test_every_notice_is_found_under_its_own_label(spark):
+    notices = [t for t in licenses.NOTICES if not t.phrase]
+    rows = spark.createDataFrame([(i, f"x y z {t.text} x y z") for i, t in enumerate(notices)], "doc_id long, text string")
+    for row in licenses.license_scan(rows).collect():
+        assert (row.labels, row.score) == (notices[row.doc_id].label, 1)
+
+
 def test_notices_are_found_in_every_block_that_holds_enough_words(spark):
     rows = spark.createDataFrame(list(enumerate(LICENSED)), "doc_id long, text string")
     template = licenses.NOTICES[8]
@@ -99,6 +106,20 @@ def test_containment_asks_for_enough_shingles_in_one_window(spark):
     assert {r.doc_id: len(r.shared_items) for r in found.collect()} == {1: 1, 2: 1, 3: 0}
 
 
+def test_prefix_words_skip_no_item():
+    rng = random.Random(8)
+    for _ in range(500):
+        item = [b"%d" % rng.randrange(30) for _ in range(rng.randint(1, 30))]
+        text = [b"%d" % rng.randrange(30, 40) for _ in range(5)]
+        for _ in range(3):
+            begin = rng.randrange(len(item))
+            text += item[begin : begin + rng.randint(5, 30)]
+        index = decontamination.ShingleIndex({"1": [item]}, {b"%d" % i: rng.randrange(5) for i in range(30)}, 4, rng.random())
+        found = index.search(text)
+        index.prefix_words = set(text)  # searches every text
+        assert index.search(text) == found
+
+
 def test_dense_places_match_a_search_of_every_window():
     rng = random.Random(6)
     for _ in range(300):
