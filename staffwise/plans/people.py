@@ -279,7 +279,7 @@ def quarter_salary_difference(employees: DataFrame, a: int = 3, b: int = 4) -> D
     ``sa/na - sb/nb`` is rounded as the single fraction ``(sa*nb - sb*na) / (na*nb)``.
     """
     q = F.quarter("hire_date")
-    s = F.col("salary")
+    s = F.col("salary").cast("decimal(18,2)")  # room for the sums
     totals = employees.agg(
         F.sum(F.when(q == a, s)).alias("sa"),
         F.count(F.when(q == a, s)).alias("na"),
