@@ -2,27 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def one_edit_apart(texts: DataFrame, column: str) -> DataFrame:
+def edit_keys(text: Column) -> Column:
+    """Up to six numbers for a text, of which any two texts at most one edit apart share one.
+
+    The shorter text is cut into thirds.  The edit lies in one of them, so both
+    texts agree on all that stands before and after it.  Every text is keyed as
+    the shorter one, or one of equal length, and as the longer one.
+    """
+    keys = []
+    for longer in (0, 1):
+        size = F.length(text) - longer
+        cuts = [F.lit(0), F.floor(size / 3).cast("int"), F.floor(size * 2 / 3).cast("int"), size]
+        keys += [
+            F.when(size >= 0, F.xxhash64(size, F.lit(third), F.left(text, cuts[third]), F.right(text, size - cuts[third + 1])))
+            for third in range(3)
+        ]
+    return F.array_compact(F.array(*keys))
+
+
+def one_edit_apart(texts: DataFrame, column: str, within: Sequence[str] = ()) -> DataFrame:
     """Pairs of different texts of which one edit makes one the other: (``text``, ``other``), in both orders.
 
     An edit inserts, removes or replaces one code point.  ``texts`` holds each
-    text once.  Two texts differ by a replacement exactly if they are equal
-    without their nth character for some n, and by an insertion if the longer
-    one without some character is the shorter.  So equality joins find all
-    pairs and nothing else, and a join key has at most as many texts as there
-    are characters to put in one place.
+    text once, or once for each value of the ``within`` columns, which then
+    must be equal in a pair and come first in the result.  Further columns
+    follow for both texts, those of the other one as ``other_<name>``.
+
+    Only texts that share one of their ``edit_keys`` are compared.  If
+    ``texts`` is partitioned by ``within``, no row moves to find them.
     """
-    text = F.col(column)
-    without = lambda n: F.concat(F.substring(text, F.lit(1), n - 1), F.substring(text, n + 1, F.length(text)))
-    places = F.when(F.length(text) > 0, F.sequence(F.lit(1), F.length(text)))
-    shorter = texts.where(text.isNotNull()).select(text.alias("text"), F.posexplode(F.transform(places, without)).alias("place", "rest"))
-    twin = shorter.withColumnsRenamed({"text": "other", "place": "other_place", "rest": "other_rest"})
-    replaced = shorter.join(
-        twin, (F.col("rest") == F.col("other_rest")) & (F.col("place") == F.col("other_place")) & (F.col("text") != F.col("other"))
-    ).select("text", "other")
-    removed = shorter.select("text", "rest").distinct().join(texts.select(text.alias("other")), F.col("rest") == F.col("other")).select("text", "other")
-    return replaced.unionByName(removed).unionByName(removed.select(F.col("other").alias("text"), F.col("text").alias("other")))
+    further = [c for c in texts.columns if c != column and c not in within]
+    row = F.struct(F.col(column).alias("text"), *further)
+    keyed = texts.where(F.col(column).isNotNull()).select(*within, row.alias("row"), F.explode(edit_keys(F.col(column))).alias("key"))
+    alike = keyed.groupBy(*within, "key").agg(F.collect_list("row").alias("rows")).where(F.size("rows") > 1)
+    near = F.filter("rows", lambda other: F.levenshtein(other["text"], F.col("row.text"), 1) == 1)
+    pairs = alike.select(*within, "rows", F.explode("rows").alias("row")).select(*within, "row", F.explode(near).alias("other_row"))
+    return pairs.select(
+        *within, "row.text", F.col("other_row.text").alias("other"),
+        *(f"row.{c}" for c in further), *(F.col(f"other_row.{c}").alias(f"other_{c}") for c in further),
+    ).distinct()

@@ -2,54 +2,66 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffwise.operators.pairs import spread_join
 from staffwise.operators.similarity import one_edit_apart
-from staffwise.sources.catalog import stored
 
 
-def likely_same_person(employees: DataFrame, max_days: int = 30) -> DataFrame:
+#: Most people hired in one period whose names are compared by a single task.
+PEOPLE_PER_PERIOD = 1_000_000
+#: People that a task should get, of one period or several.
+PEOPLE_PER_TASK = 300_000
+
+
+def likely_same_person(employees: DataFrame, max_days: int = 30, people_per_period: int = PEOPLE_PER_PERIOD) -> DataFrame:
     """Pairs of ids hired at most ``max_days`` apart whose full names are at most one edit apart, and the fewest edits.
 
     Names compare without case and outer spaces; rows without a first name, a
     last name or a hire date match nobody.
 
-    Similar names are looked for among the different names, of which a growing
-    company has ever fewer for each employee.  People then look for each
-    similar name in their own period of ``max_days`` and the next, so a common
-    name is split by time, and the pair join spreads what is still common.
+    Everyone is put into the period of their hire date, and also into the next
+    one if people hired there may be close enough.  A period's people go to one
+    task, which compares their names on its own; only the names of periods with
+    more than ``people_per_period`` people are spread over all tasks.
     """
     part = lambda column: F.lower(F.trim(column))
-    people = stored(
-        employees.where((part("first_name") != "") & (part("last_name") != "") & F.col("hire_date").isNotNull())
-        .select("employee_id", F.concat_ws(" ", part("first_name"), part("last_name")).alias("name"), "hire_date")
-        .distinct(),
-        "people",
+    day = F.unix_date("hire_date")
+    period = lambda date: F.floor(date / (2 * max(1, max_days)))
+    people = employees.where((part("first_name") != "") & (part("last_name") != "") & F.col("hire_date").isNotNull()).select(
+        F.concat_ws(" ", part("first_name"), part("last_name")).alias("name"),
+        F.struct("employee_id", "hire_date").alias("person"),
+        F.explode(F.sequence(period(day), period(day + max_days))).alias("period"),
     )
-    names = stored(people.select("name").distinct(), "names")
-    similar = stored(
-        one_edit_apart(names, "name").select(F.col("text").alias("name"), "other", F.lit(1).alias("edits")).unionByName(
-            names.select("name", F.col("name").alias("other"), F.lit(0).alias("edits"))
-        ),
-        "similar-names",
-    )
-    period = F.floor(F.unix_date("hire_date") / max(1, max_days))
-    place = lambda number, name: F.concat_ws(" ", number.cast("string"), name)
-    earlier = people.join(similar, "name").select(
-        F.col("employee_id").alias("earlier_id"),
-        F.col("hire_date").alias("earlier_date"),
-        "edits",
-        F.explode(F.array(place(period, F.col("other")), place(period + 1, F.col("other")))).alias("earlier_place"),
+    # As many rows as the calendar has periods.
+    sizes = {r["period"]: r["count"] for r in people.groupBy("period").count().collect()}
+    crowded = [p for p, n in sizes.items() if n > people_per_period]
+    tasks = ceil(sum(sizes.values()) / PEOPLE_PER_TASK) or 1
+    pairs = _close_pairs(people.where(~F.col("period").isin(crowded)).repartitionByRange(tasks, "period"), max_days)
+    if crowded:
+        pairs = pairs.unionByName(_close_pairs(people.where(F.col("period").isin(crowded)).repartition(tasks, "period", "name"), max_days))
+    return pairs.groupBy("employee_id_1", "employee_id_2").agg(F.min("edits").alias("edits"))
+
+
+def _close_pairs(people: DataFrame, max_days: int) -> DataFrame:
+    """Pairs of ids with the edits between two of their names in one period; a pair may come several times."""
+    names = people.groupBy("period", "name").agg(F.collect_set("person").alias("people"))
+    same = names.where(F.size("people") > 1).select("people", F.col("people").alias("other_people"), F.lit(0).alias("edits"))
+    near = one_edit_apart(names, "name", ["period"]).where("text < other").select("people", "other_people", F.lit(1).alias("edits"))
+    x, y = F.col("x"), F.col("y")
+    return (
+        same.unionByName(near)
+        .select("edits", "other_people", F.explode("people").alias("x"))
+        .select("edits", "x", F.explode("other_people").alias("y"))
+        .where((x["employee_id"] != y["employee_id"]) & (F.abs(F.datediff(x["hire_date"], y["hire_date"])) <= max_days))
+        .select(
+            F.least(x["employee_id"], y["employee_id"]).alias("employee_id_1"),
+            F.greatest(x["employee_id"], y["employee_id"]).alias("employee_id_2"),
+            "edits",
+        )
     )
-    later = people.select(F.col("employee_id").alias("later_id"), F.col("hire_date").alias("later_date"), place(period, F.col("name")).alias("later_place"))
-    apart = F.datediff("later_date", "earlier_date")
-    close = (F.col("earlier_id") != F.col("later_id")) & apart.between(0, max_days)
-    pairs = spread_join(earlier, later, "earlier_place", "later_place", close)
-    return pairs.groupBy(
-        F.least("earlier_id", "later_id").alias("employee_id_1"), F.greatest("earlier_id", "later_id").alias("employee_id_2")
-    ).agg(F.min("edits").alias("edits"))
 
 
 # DuckDB's levenshtein counts bytes, of which a character has up to four; it only narrows the pairs here.

@@ -39,6 +39,14 @@ def test_people_match_all_pairs(spark):
                 n = edits(*(f"{r[1].strip()} {r[2].strip()}".lower() for r in (x, y)))
                 if n <= 1:
                     expected[x[0], y[0]] = min(n, expected.get((x[0], y[0]), 1))
-        found = likely_same_person(spark.createDataFrame(rows, EMPLOYEE), days).collect()
-        assert {(r.employee_id_1, r.employee_id_2): r.edits for r in found} == expected and len(found) == len(expected)
+        for people_per_period in (10**6, 60, 1):
+            found = likely_same_person(spark.createDataFrame(rows, EMPLOYEE), days, people_per_period).collect()
+            assert {(r.employee_id_1, r.employee_id_2): r.edits for r in found} == expected and len(found) == len(expected)
     assert likely_same_person(spark.createDataFrame([], EMPLOYEE)).count() == 0
+
+
+def test_names_are_compared_where_they_are(spark):
+    names = spark.createDataFrame([(1, "ann lee"), (1, "ann leo"), (2, "ann le")], "period int, name string").repartition(3, "period")
+    pairs = one_edit_apart(names, "name", ["period"])
+    assert {tuple(r) for r in pairs.collect()} == {(1, "ann lee", "ann leo"), (1, "ann leo", "ann lee")}
+    assert pairs._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange ") == 1
