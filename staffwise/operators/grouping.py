@@ -16,6 +16,7 @@ matches NULL, while ``groupBy`` would make NULL a group of its own.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,3 +74,20 @@ def overall_sum_and_count(df: DataFrame, value: str = "salary") -> tuple[Column,
     main query, and substitutes the values (no join, no second scan)."""
     totals = df.agg(F.struct(wide_sum(value).alias("total"), F.count(value).alias("n"))).scalar()
     return totals.getField("total"), totals.getField("n")
+
+
+#: Different keys that one task may hold in memory, and from how many rows on that matters.
+KEYS_PER_TASK = 250_000
+MANY_ROWS = 1_000_000
+
+
+def dealt(df: DataFrame, *keys: str, rows: int | None = None) -> DataFrame:
+    """``df`` with equal ``keys`` in one task, for a grouping, window or join on nearly unique keys.
+
+    Spark sizes tasks by bytes, and 64 MB of short keys are more than a task
+    can group in memory.  Here the number of tasks follows the number of rows.
+    Tables below ``MANY_ROWS`` stay as they are.  ``rows`` saves counting, and
+    gives both sides of a join the same tasks.
+    """
+    rows = df.count() if rows is None else rows
+    return df if rows < MANY_ROWS else df.repartition(ceil(rows / KEYS_PER_TASK), *keys)

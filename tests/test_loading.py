@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+from staffwise.operators import grouping
 from staffwise.operators.quality import column_violations, conform, duplicate_keys, orphan_references
 from staffwise.plans.loading import append_employee_rows, consolidate_employees, load_workforce_tables, replace_employee_table
 from staffwise.plans.geography import payroll_by_place
@@ -70,3 +71,13 @@ def test_every_level_of_places_adds_up(spark, data_root):
         assert sums.count() == 5 and sums.drop("level").distinct().count() == 1
     nobody = payroll_by_place(t.employees.limit(0), t.departments, t.locations, t.countries, t.regions).collect()
     assert [(r.level, r.employee_count, r.total_salary) for r in nobody] == [("company", 0, 0)]
+
+
+def test_tasks_follow_the_number_of_keys(spark, monkeypatch):
+    monkeypatch.setattr(grouping, "MANY_ROWS", 100)
+    monkeypatch.setattr(grouping, "KEYS_PER_TASK", 50)
+    people = spark.range(1000).selectExpr("id % 990 AS employee_id", "CAST(id AS STRING) AS email")
+    empty = {t: spark.createDataFrame([], declared_schema(t)) for t in TABLE_NAMES}
+    found = duplicate_keys(empty | {"employees": people})
+    assert {(r.key_name, r.key_value, r.occurrences) for r in found.collect()} == {("employees.employee_id", str(i), 2) for i in range(10)}
+    assert found._jdf.queryExecution().executedPlan().toString().count(", 20), REPARTITION_BY_NUM") >= 2
