@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffwise.functions import is_blank
+from staffwise.operators.grouping import dealt
 from staffwise.operators.quality import conform_job_history
 from staffwise.sources.catalog import stored
 
@@ -133,8 +134,10 @@ def job_successors(job_history: DataFrame, employees: DataFrame) -> DataFrame:
     few rows for each calendar day, however many people work there, and one
     ordered pass over them finds the next start and the next by someone else.
     """
-    past = _past_jobs(job_history).select("employee_id", "start_date", "end_date", "job_id", "department_id").distinct()
-    people = employees.where("employee_id <> 0")
+    rows = job_history.count() + employees.count()
+    columns = ["employee_id", "start_date", "end_date", "job_id", "department_id"]
+    past = dealt(_past_jobs(job_history).select(*columns), "employee_id", rows=rows).distinct()
+    people = dealt(employees.where("employee_id <> 0").select("employee_id", "hire_date", "job_id", "department_id"), "employee_id", rows=rows)
     since = (
         people.groupBy("employee_id")
         .agg(F.min("hire_date").alias("hired"))
@@ -146,7 +149,7 @@ def job_successors(job_history: DataFrame, employees: DataFrame) -> DataFrame:
     present = people.where(placed).select(*place, "employee_id").join(since.where("day IS NOT NULL"), "employee_id")
     starts = past.where(placed).select(*place, F.col("start_date").alias("day"), "employee_id").unionByName(present)
     on_day = Window.partitionBy(*place, "day").orderBy("employee_id")
-    starts = starts.withColumn("nth", F.dense_rank().over(on_day)).where("nth <= 2").drop("nth").distinct()
+    starts = dealt(starts, *place, "day", rows=rows).withColumn("nth", F.dense_rank().over(on_day)).where("nth <= 2").drop("nth").distinct()
 
     # Latest first; people who leave on a day come before those who start on it, so they see later starts only.
     ends = past.where(placed).select(*place, F.col("end_date").alias("day"), F.lit(None).cast("bigint").alias("employee_id")).distinct()
@@ -155,7 +158,7 @@ def job_successors(job_history: DataFrame, employees: DataFrame) -> DataFrame:
     later = F.last(start, ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, -1))
     so_far = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     answers = (
-        starts.unionByName(ends)
+        dealt(starts.unionByName(ends), *place, rows=rows)
         .withColumn("next", later)
         .withColumn("other", F.last(F.when(F.col("next.employee_id") != F.col("employee_id"), F.col("next")), ignorenulls=True).over(so_far))
         .where("employee_id IS NULL")
@@ -163,7 +166,8 @@ def job_successors(job_history: DataFrame, employees: DataFrame) -> DataFrame:
     )
     successor = F.when(F.col("next.employee_id") != F.col("employee_id"), F.col("next")).otherwise(F.col("other"))
     return (
-        past.join(stored(answers, "job-successors"), [*place, "end_date"], "left")
+        dealt(past, *place, "end_date", rows=rows)
+        .join(dealt(stored(answers, "job-successors"), *place, "end_date", rows=rows), [*place, "end_date"], "left")
         .withColumn("successor", successor)
         .select(
             "employee_id", "start_date", "end_date", *place,
