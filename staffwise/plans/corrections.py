@@ -7,7 +7,7 @@ others alone, so its cost follows the batch and not the table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffwise.plans.loading import EMPLOYEE_COLUMNS
@@ -50,16 +50,18 @@ def merge_corrections(batch: DataFrame, table: str = "employees_current", databa
     spark = batch.sparkSession
     target = qualified(table, database)
     ids_per_file = int(next(r.value for r in spark.sql(f"SHOW TBLPROPERTIES {target}").collect() if r.key == RANGE_PROPERTY))
-    batch = stored(_in_ranges(batch.where("employee_id IS NOT NULL"), ids_per_file), "corrections")
-    ids = batch.select("id_range", "employee_id").distinct()
-    current = spark.table(target)
-    touched = current.join(ids.select("id_range").distinct(), "id_range", "left_semi")
-    before = touched.select("employee_id", F.lit("replaced").alias("change")).distinct()
-    changes = stored(ids.join(before, "employee_id", "left").select("employee_id", F.coalesce("change", F.lit("added")).alias("change")), "changed-ids")
-    # Written in full before the first file of the table goes.
-    others = touched.join(changes, "employee_id", "left_anti")
-    rewritten = stored(others.select(*EMPLOYEE_COLUMNS).unionByName(batch.select(*EMPLOYEE_COLUMNS)), "merged-ranges")
-    _in_ranges(rewritten, ids_per_file).write.mode("overwrite").insertInto(target)
+    id_range = F.floor(F.col("employee_id") / ids_per_file).cast("bigint")
+    batch = stored(batch.where("employee_id IS NOT NULL").select(*EMPLOYEE_COLUMNS, id_range.alias("id_range")), "corrections")
+    touched = spark.table(target).join(batch.select("id_range").distinct(), "id_range", "left_semi")
+    # A range's stored and new rows meet in one task, which keeps the new ones of each id that has any.
+    both = touched.select(*batch.columns, F.lit(False).alias("new")).unionByName(batch.withColumn("new", F.lit(True))).repartition("id_range")
+    same_id = Window.partitionBy("id_range", "employee_id")
+    known = both.withColumn("corrected", F.max("new").over(same_id)).withColumn("stored", ~F.min("new").over(same_id))
+    # Written in full before the first file of the table goes; every file holds whole ranges.
+    rewritten = stored(known.where("new OR NOT corrected"), "merged-ranges")
+    change = F.when(F.col("stored"), "replaced").otherwise("added").alias("change")
+    changes = stored(rewritten.where("new").select("employee_id", change).distinct(), "changed-ids")
+    rewritten.select(*batch.columns).write.mode("overwrite").insertInto(target)
     spark.catalog.refreshTable(target)
     merged = spark.table(target).select(*EMPLOYEE_COLUMNS)
     return merged.join(changes, "employee_id", "left").select(*EMPLOYEE_COLUMNS, F.coalesce("change", F.lit("kept")).alias("change"))
