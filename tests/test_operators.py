@@ -91,6 +91,27 @@ def test_pairs_sharing_any_matches_brute_force(spark):
         assert got == want, budget
 
 
+def test_rows_sent_to_pair_joins_grow_no_faster_than_the_table(spark, monkeypatch):
+    from staffwise.operators import pairs
+
+    sent = []
+    deal = pairs._deal
+
+    def counted(*args):
+        dealt = deal(*args)
+        sent.append(dealt.count())
+        return dealt
+
+    monkeypatch.setattr(pairs, "_deal", counted)
+    totals = []
+    for people in (500, 2000):
+        sent.clear()
+        df = spark.range(people).select("id", F.lit("lee").alias("last"))
+        pairs_sharing_any(df, "id", ["last"], ["id"], pairs_per_task=100)
+        totals.append(sum(sent))
+    assert 0 < totals[1] <= 5 * totals[0]
+
+
 def _brute_chain(parents: dict[int, int | None]):
     out = {}
     for node in parents:
